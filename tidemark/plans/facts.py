@@ -16,8 +16,6 @@ from tidemark.functions.time import text_date_id
 from tidemark.operators.joins import code_names
 from tidemark.plans.changes import data_int, data_money, table_changes
 
-D = F.col("data")
-OLD = F.col("old")
 
 
 def _facts(raw: DataFrame, table: str, *types: str) -> DataFrame:
@@ -27,16 +25,16 @@ def _facts(raw: DataFrame, table: str, *types: str) -> DataFrame:
 def coupon_get_facts(raw: DataFrame) -> DataFrame:
     return (_facts(raw, "coupon_use", "insert")
             .select("seq", data_int("id").alias("id"), data_int("coupon_id").alias("coupon_id"),
-                    data_int("user_id").alias("user_id"), text_date_id(D["get_time"]).alias("date_id"),
-                    D["get_time"].alias("get_time"), F.col("commit_ts").alias("ts"))
+                    data_int("user_id").alias("user_id"), text_date_id(F.col("data")["get_time"]).alias("date_id"),
+                    F.col("data")["get_time"].alias("get_time"), F.col("commit_ts").alias("ts"))
             .dropDuplicates(["seq"]))
 
 
 def _coupon_update_facts(raw: DataFrame, changed: str, out: str) -> DataFrame:
-    return (_facts(raw, "coupon_use", "update").where(F.map_contains_key(OLD, changed))
+    return (_facts(raw, "coupon_use", "update").where(F.map_contains_key(F.col("old"), changed))
             .select("seq", data_int("id").alias("id"), data_int("coupon_id").alias("coupon_id"),
                     data_int("user_id").alias("user_id"), data_int("order_id").alias("order_id"),
-                    text_date_id(D[changed]).alias("date_id"), D[changed].alias(out),
+                    text_date_id(F.col("data")[changed]).alias("date_id"), F.col("data")[changed].alias(out),
                     F.col("commit_ts").alias("ts"))
             .dropDuplicates(["seq"]))
 
@@ -52,11 +50,11 @@ def coupon_pay_facts(raw: DataFrame) -> DataFrame:
 
 def favorite_add_facts(raw: DataFrame) -> DataFrame:
     """Favourite inserts and restores (is_cancel 1 -> 0); the table test covers both."""
-    restored = (F.col("change_type") == "update") & (OLD["is_cancel"] == "1") & (D["is_cancel"] == "0")
+    restored = (F.col("change_type") == "update") & (F.col("old")["is_cancel"] == "1") & (F.col("data")["is_cancel"] == "0")
     return (_facts(raw, "favor_info").where((F.col("change_type") == "insert") | restored)
             .select("seq", data_int("id").alias("id"), data_int("user_id").alias("user_id"),
-                    data_int("sku_id").alias("sku_id"), text_date_id(D["create_time"]).alias("date_id"),
-                    D["create_time"].alias("create_time"), F.col("commit_ts").alias("ts"))
+                    data_int("sku_id").alias("sku_id"), text_date_id(F.col("data")["create_time"]).alias("date_id"),
+                    F.col("data")["create_time"].alias("create_time"), F.col("commit_ts").alias("ts"))
             .dropDuplicates(["seq"]))
 
 
@@ -64,8 +62,8 @@ def comment_facts(raw: DataFrame, dic: DataFrame) -> DataFrame:
     c = (_facts(raw, "comment_info", "insert")
          .select("seq", data_int("id").alias("id"), data_int("user_id").alias("user_id"),
                  data_int("sku_id").alias("sku_id"), data_int("order_id").alias("order_id"),
-                 text_date_id(D["create_time"]).alias("date_id"), D["create_time"].alias("create_time"),
-                 D["appraise"].alias("appraise_code"), F.col("commit_ts").alias("ts"))
+                 text_date_id(F.col("data")["create_time"]).alias("date_id"), F.col("data")["create_time"].alias("create_time"),
+                 F.col("data")["appraise"].alias("appraise_code"), F.col("commit_ts").alias("ts"))
          .dropDuplicates(["seq"]))
     return (c.join(code_names(dic, "appraise_code", "appraise_name"), "appraise_code", "left")
             .select("seq", "id", "user_id", "sku_id", "order_id", "date_id", "create_time",
@@ -74,20 +72,20 @@ def comment_facts(raw: DataFrame, dic: DataFrame) -> DataFrame:
 
 def user_register_facts(raw: DataFrame) -> DataFrame:
     return (_facts(raw, "user_info", "insert")
-            .select("seq", data_int("id").alias("user_id"), text_date_id(D["create_time"]).alias("date_id"),
-                    D["create_time"].alias("create_time"), F.col("commit_ts").alias("ts"))
+            .select("seq", data_int("id").alias("user_id"), text_date_id(F.col("data")["create_time"]).alias("date_id"),
+                    F.col("data")["create_time"].alias("create_time"), F.col("commit_ts").alias("ts"))
             .dropDuplicates(["seq"]))
 
 
 def cart_add_facts(raw: DataFrame, dic: DataFrame) -> DataFrame:
     """Cart inserts and quantity increases (new minus old), with a known source type."""
-    new_num, old_num = integer_text(D["sku_num"]), integer_text(OLD["sku_num"])
+    new_num, old_num = integer_text(F.col("data")["sku_num"]), integer_text(F.col("old")["sku_num"])
     raised = (F.col("change_type") == "update") & old_num.isNotNull() & (new_num > old_num)
     kept = _facts(raw, "cart_info").where((F.col("change_type") == "insert") | raised)
     num = F.when(F.col("change_type") == "insert", new_num).otherwise(new_num - old_num)
     c = (kept.select("seq", data_int("id").alias("id"), data_int("user_id").alias("user_id"),
                      data_int("sku_id").alias("sku_id"), data_money("cart_price").alias("cart_price"),
-                     num.cast("int").alias("sku_num"), D["source_type"].alias("source_type"),
+                     num.cast("int").alias("sku_num"), F.col("data")["source_type"].alias("source_type"),
                      data_int("source_id").alias("source_id"), F.col("commit_ts").alias("ts"))
          .dropDuplicates(["seq"]))
     return (c.join(code_names(dic, "source_type", "source_type_name"), "source_type")
@@ -108,7 +106,7 @@ def _order_lines(raw: DataFrame) -> DataFrame:
                     data_money("split_activity_amount").alias("split_activity_amount"),
                     data_money("split_coupon_amount").alias("split_coupon_amount"),
                     data_money("split_total_amount").alias("split_total_amount"),
-                    D["source_type"].alias("source_type"))
+                    F.col("data")["source_type"].alias("source_type"))
             .dropDuplicates(["line_seq"]))
 
 
@@ -116,10 +114,10 @@ def _order_versions(raw: DataFrame) -> DataFrame:
     return (_facts(raw, "order_info", "insert", "update")
             .select(F.col("seq").alias("version_seq"), F.col("received_at").alias("version_received_at"),
                     F.col("commit_ts").alias("version_ts"),
-                    data_int("id").alias("order_id"), D["create_time"].alias("order_create_time"),
+                    data_int("id").alias("order_id"), F.col("data")["create_time"].alias("order_create_time"),
                     data_int("user_id").alias("user_id"), data_int("province_id").alias("province_id"),
-                    D["order_status"].alias("order_status"), D["operate_time"].alias("operate_time"),
-                    F.col("change_type").alias("version_type"), OLD["order_status"].alias("old_status"))
+                    F.col("data")["order_status"].alias("order_status"), F.col("data")["operate_time"].alias("operate_time"),
+                    F.col("change_type").alias("version_type"), F.col("old")["order_status"].alias("old_status"))
             .dropDuplicates(["version_seq"]))
 
 
@@ -197,9 +195,9 @@ def order_wide_dedup(versions: DataFrame, hold_ms: int = 2_000) -> DataFrame:
 def payment_success_facts(raw: DataFrame, wide: DataFrame, dic: DataFrame) -> DataFrame:
     """Successful payments joined once to each line of the order (the insert version)."""
     pays = (_facts(raw, "payment_info", "update")
-            .where((D["payment_status"] == "1602") & OLD["payment_status"].isNotNull())
+            .where((F.col("data")["payment_status"] == "1602") & F.col("old")["payment_status"].isNotNull())
             .select(F.col("seq").alias("payment_seq"), data_int("order_id").alias("order_id"),
-                    D["payment_type"].alias("payment_type_code"), D["callback_time"].alias("callback_time"))
+                    F.col("data")["payment_type"].alias("payment_type_code"), F.col("data")["callback_time"].alias("callback_time"))
             .dropDuplicates(["payment_seq"])
             .join(code_names(dic, "payment_type_code", "payment_type_name"), "payment_type_code"))
     lines = wide.where(F.col("version_type") == "insert").select(
@@ -214,15 +212,15 @@ def order_refund_facts(raw: DataFrame, dic: DataFrame) -> DataFrame:
     refunds = (_facts(raw, "order_refund_info", "insert")
                .select("seq", data_int("id").alias("id"), data_int("user_id").alias("user_id"),
                        data_int("order_id").alias("order_id"), data_int("sku_id").alias("sku_id"),
-                       text_date_id(D["create_time"]).alias("date_id"), D["create_time"].alias("create_time"),
-                       D["refund_type"].alias("refund_type_code"),
-                       D["refund_reason_type"].alias("refund_reason_type_code"),
-                       D["refund_reason_txt"].alias("refund_reason_txt"),
+                       text_date_id(F.col("data")["create_time"]).alias("date_id"), F.col("data")["create_time"].alias("create_time"),
+                       F.col("data")["refund_type"].alias("refund_type_code"),
+                       F.col("data")["refund_reason_type"].alias("refund_reason_type_code"),
+                       F.col("data")["refund_reason_txt"].alias("refund_reason_txt"),
                        data_int("refund_num").cast("int").alias("refund_num"),
                        data_money("refund_amount").alias("refund_amount"))
                .dropDuplicates(["seq"]))
     requested = (_facts(raw, "order_info", "update")
-                 .where((D["order_status"] == "1005") & F.map_contains_key(OLD, "order_status"))
+                 .where((F.col("data")["order_status"] == "1005") & F.map_contains_key(F.col("old"), "order_status"))
                  .select("seq", data_int("id").alias("order_id"), data_int("province_id").alias("province_id"))
                  .groupBy("order_id").agg(F.max_by("province_id", "seq").alias("province_id")))
     return (refunds.join(requested, "order_id", "left")

@@ -7,6 +7,8 @@ same jobs live in ``tidemark.streaming``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -213,6 +215,24 @@ def error_code_parity_split(spark, base):
     return traffic.error_code_parity_split(logs.error_rows(_t(spark, base).log_lines))["main"]
 
 
+def log_raw_archive(spark, base):
+    """Writes the archive under the checkpoint root and returns its content read back."""
+    import uuid
+
+    from tidemark.session import job_folder
+    from tidemark.streaming.jobs import archive_batch, read_archive
+    root = job_folder(spark, "log_raw_archive", uuid.uuid4().hex)
+    raw = _t(spark, base).log_lines.dropDuplicates(["msg_id"])
+    archive_batch(raw, os.path.join(root, "batch=0"))
+    return read_archive(spark, root).select("bucket", "msg_id", "line")
+
+
+def log_json_flatten(spark, base):
+    from tidemark.operators.flatten import flatten_json
+    raw = _t(spark, base).log_lines.dropDuplicates(["msg_id"])
+    return flatten_json(raw, "msg_id", "line")
+
+
 def log_time_columns(spark, base):
     return traffic.log_time_columns(_pages(spark, base))
 

@@ -20,13 +20,12 @@ DEVICE_BUCKET_MS = 60_000
 #: Bucket of the arrival sequence for the global watermark scan (messages).
 ARRIVAL_BUCKET = 100_000
 
-ENTRY = F.col("last_page_id").isNull()
 
 
 def daily_unique_visitors(pages: DataFrame) -> DataFrame:
     """Each device's first entry page per UTC day (grouped ``min_by``, no window)."""
     first = F.min_by(F.struct("msg_id", "ts", "page_id", "ar", "ch", "is_new", "vc"), F.struct("ts", "msg_id"))
-    return (pages.where(ENTRY).withColumn("date_id", utc_day(F.col("ts")))
+    return (pages.where(F.col("last_page_id").isNull()).withColumn("date_id", utc_day(F.col("ts")))
             .groupBy("mid", "date_id").agg(first.alias("f"))
             .select("mid", "date_id", "f.msg_id", "f.ts", "f.page_id", "f.ar", "f.ch", "f.is_new", "f.vc"))
 
@@ -40,7 +39,7 @@ def bounce_visits(pages: DataFrame, within: int = 10_000) -> DataFrame:
     n = _with_next(pages.select("msg_id", "mid", "ts", "page_id", "last_page_id", "ar", "ch", "is_new", "vc"))
     bounce = (F.col("next_ts").isNull() | (F.col("next_ts") >= F.col("ts") + within)
               | (F.col("next_msg_id").isNotNull() & F.col("next_last_page_id").isNull()))
-    return n.where(ENTRY & bounce).select("msg_id", "mid", "ts", "page_id", "ar", "ch", "is_new", "vc")
+    return n.where(F.col("last_page_id").isNull() & bounce).select("msg_id", "mid", "ts", "page_id", "ar", "ch", "is_new", "vc")
 
 
 def detail_to_cart_match(pages: DataFrame, within: int = 10_000) -> DataFrame:

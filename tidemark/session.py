@@ -55,5 +55,16 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
 
 
 def job_folder(spark: SparkSession, *parts: str) -> str:
-    """A folder under the checkpoint root for one job's state or output."""
-    return os.path.join(checkpoint_root(spark), *parts)
+    """A folder under the checkpoint root for one job's state or output.
+
+    A local-mode session without a configured root gets a fresh folder of its
+    own; a cluster session must name a shared one in ``spark.checkpoint.dir``.
+    """
+    root = checkpoint_root(spark, required=False)
+    if not root and spark.sparkContext.master.startswith("local"):
+        import tempfile
+        root = tempfile.mkdtemp(prefix="tidemark-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not root:
+        root = checkpoint_root(spark)
+    return os.path.join(root, *parts)
