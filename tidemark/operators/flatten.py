@@ -1,7 +1,8 @@
 """Flattening JSON documents into leaf paths and values.
 
-Each level expands objects into their members and arrays into their
-elements with generator expressions on the variant form; rows never leave
+Each level replaces every container by its members (objects) or elements
+(arrays) with one ``explode`` on the variant form, and passes leaves through
+unchanged, so the plan is a single chain of narrow steps: rows never leave
 their partition. Leaves keep their JSON text.
 """
 
@@ -15,23 +16,24 @@ def flatten_json(df: DataFrame, id_col: str, text_col: str, max_depth: int = 8)
     """One row per leaf: (id, path, leaf, value) with ``$.a.b[0].c`` style paths.
 
     ``leaf`` is the last member name on the path (array positions skipped), so
-    the same leaf name may occur on several paths. Unparsable or empty
-    documents give no rows.
+    the same leaf name may occur on several paths. Unparsable documents give
+    no rows; an empty object or array is a leaf with its JSON text.
     """
-    cur = df.select(F.col(id_col), F.lit("$").alias("path"), F.lit(None).cast("string").alias("leaf"),
-                    F.try_parse_json(F.col(text_col)).alias("v")).where(F.col("v").isNotNull())
-    leaves = None
+    node = "struct<path:string,leaf:string,v:variant>"
+    cur = df.select(F.col(id_col), F.struct(F.lit("$").alias("path"), F.lit(None).cast("string").alias("leaf"),
+                                            F.try_parse_json(F.col(text_col)).alias("v")).alias("n"))
+    cur = cur.where(F.col("n.v").isNotNull())
     for _ in range(max_depth):
-        obj = F.try_variant_get("v", "$", "map<string,variant>")
-        arr = F.try_variant_get("v", "$", "array<variant>")
-        is_obj, is_arr = obj.isNotNull(), arr.isNotNull() & obj.isNull()
-        done = cur.where(~is_obj & ~is_arr)
-        part = done.select(id_col, "path", "leaf", F.to_json("v").alias("value"))
-        leaves = part if leaves is None else leaves.unionByName(part)
-        members = cur.where(is_obj).select(id_col, "path", F.explode(obj).alias("k", "v")).select(
-            id_col, F.concat("path", F.lit("."), "k").alias("path"), F.col("k").alias("leaf"), "v")
-        elements = cur.where(is_arr).select(id_col, "path", "leaf", F.posexplode(arr).alias("i", "v")).select(
-            id_col, F.concat("path", F.lit("["), F.col("i").cast("string"), F.lit("]")).alias("path"), "leaf", "v")
-        cur = members.unionByName(elements)
-    rest = cur.select(id_col, "path", "leaf", F.to_json("v").alias("value"))
-    return leaves.unionByName(rest)
+        v, path, leaf = F.col("n.v"), F.col("n.path"), F.col("n.leaf")
+        obj = F.try_variant_get(v, "$", "map<string,variant>")
+        arr = F.try_variant_get(v, "$", "array<variant>")
+        members = F.transform(F.map_entries(obj), lambda e: F.struct(
+            F.concat(path, F.lit("."), e["key"]).alias("path"), e["key"].alias("leaf"), e["value"].alias("v")))
+        elements = F.transform(arr, lambda e, i: F.struct(
+            F.concat(path, F.lit("["), i.cast("string"), F.lit("]")).alias("path"), leaf.alias("leaf"), e.alias("v")))
+        children = (F.when((F.size(obj) > 0), members)
+                    .when(obj.isNull() & (F.size(arr) > 0), elements)
+                    .otherwise(F.array(F.col("n")))).cast(f"array<{node}>")
+        cur = cur.select(id_col, F.explode(children).alias("n"))
+    return cur.select(id_col, F.col("n.path").alias("path"), F.col("n.leaf").alias("leaf"),
+                      F.to_json(F.col("n.v")).alias("value"))
