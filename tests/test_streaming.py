@@ -89,3 +89,43 @@ def test_archive_keeps_every_message_once(spark, odd):
     raw = spark.read.parquet(f"{odd}/log_lines.parquet").dropDuplicates(["msg_id"])
     expected = raw.select(F.date_format("received_at", "yyyy-MM-dd--HH").alias("bucket"), "msg_id", "line")
     assert as_rows(got.select("bucket", "msg_id", "line")) == as_rows(expected)
+
+
+def test_log_split_stream_outputs(spark, odd):
+    work = tempfile.mkdtemp(prefix="stream-split-")
+    parts = _parts(spark, odd, "log_lines", "msg_id", 3, os.path.join(work, "staged"))
+    source, out, ck = os.path.join(work, "in"), os.path.join(work, "out"), os.path.join(work, "ck")
+    _move_in(parts[:1], source)
+    sj.log_split_stream(spark, source, out, ck).awaitTermination()
+    _move_in(parts[1:], source)
+    sj.log_split_stream(spark, source, out, ck, max_files=1).awaitTermination()
+    raw = spark.read.parquet(f"{odd}/log_lines.parquet")
+
+    def output(name):
+        return spark.read.parquet(os.path.join(out, name)).drop("batch")
+
+    assert as_rows(output("quarantine")) == as_rows(logs.dirty_messages(raw))
+    assert as_rows(output("display")) == as_rows(logs.display_rows(raw))
+    assert as_rows(output("action")) == as_rows(logs.action_rows(raw))
+    assert as_rows(output("error")) == as_rows(logs.error_rows(raw))
+    pages = output("page")
+    batch_pages = logs.page_rows(raw)
+    assert as_rows(pages.drop("is_new")) == as_rows(batch_pages.drop("is_new"))
+    # the first-visit day is fixed by the first arriving batch; where that batch holds the
+    # device's earliest row, the stream agrees with the batch job
+    clean = logs.clean_messages(raw).select("mid", "msg_id", "ts")
+    bounds = [spark.read.parquet(p).agg(F.min("msg_id"), F.max("msg_id")).first() for p in parts]
+
+    def part(col):
+        expr = F.lit(None)
+        for i, (lo, hi) in enumerate(bounds):
+            expr = F.when((col >= lo) & (col <= hi), F.lit(i)).otherwise(expr)
+        return expr
+
+    per_dev = clean.groupBy("mid").agg(F.min("msg_id").alias("first_arrival"),
+                                       F.min(F.struct("ts", "msg_id")).alias("first"))
+    agree = per_dev.where(part(F.col("first_arrival")) == part(F.col("first.msg_id"))).select("mid")
+    got = pages.join(agree, "mid").select("msg_id", "is_new")
+    exp = batch_pages.join(agree, "mid").select("msg_id", "is_new")
+    assert agree.count() > 0
+    assert as_rows(got) == as_rows(exp)

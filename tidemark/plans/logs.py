@@ -70,22 +70,26 @@ def dirty_messages(raw: DataFrame) -> DataFrame:
 # execution, the small side is broadcast when its measured size allows).
 # ---------------------------------------------------------------------------
 
-def _first_visit_day(clean: DataFrame) -> DataFrame:
+def first_visit_days(clean: DataFrame) -> DataFrame:
+    """Per device, the first-visit day fixed by its first row in (ts, msg_id) order."""
     first = F.min(F.struct("ts", "msg_id", "is_new")).alias("first")
     return (clean.groupBy("mid").agg(first)
             .select("mid", F.when(F.col("first.is_new") == "1", utc_day(F.col("first.ts")))
                     .otherwise(F.date_sub(utc_day(F.col("first.ts")), 1)).alias("first_day")))
 
 
-def with_repaired_new_flag(clean: DataFrame) -> DataFrame:
+def apply_first_visit_days(clean: DataFrame, days: DataFrame) -> DataFrame:
     """Adds ``is_new_fixed``: '1' only on the device's first-visit day."""
-    days = _first_visit_day(clean)
     fixed = (F.when(F.col("is_new") == "1",
                     F.when(utc_day(F.col("ts")) == F.col("first_day"), "1").otherwise("0"))
              .otherwise(F.col("is_new")))
     return clean.join(days, "mid").withColumn("is_new_fixed", fixed).drop("first_day")
 
 
+def with_repaired_new_flag(clean: DataFrame) -> DataFrame:
+    return apply_first_visit_days(clean, first_visit_days(clean))
+
+
 def with_repaired_new_flag_once(clean: DataFrame) -> DataFrame:
     """Adds ``is_new_fixed``: only the device's first row claiming '1' keeps it."""
     claims = (clean.where(F.col("is_new") == "1").groupBy("mid")
@@ -144,49 +148,61 @@ def page_rows_with_arrival(raw: DataFrame) -> DataFrame:
     return page_columns(repaired_messages(raw), "received_at").dropDuplicates(["msg_id"])
 
 
-def start_rows(raw: DataFrame) -> DataFrame:
+def start_columns(msgs: DataFrame) -> DataFrame:
     s = F.col("start")
-    return (repaired_messages(raw).where(F.col("start").isNotNull() & (F.size("start") > 0))
+    return (msgs.where(F.col("start").isNotNull() & (F.size("start") > 0))
             .select("msg_id", "mid", "uid", "ar", "ch", "vc", "is_new",
                     s["entry"].alias("entry"),
                     *[integer_text(s[c]).alias(c) for c in ("loading_time", "open_ad_id", "open_ad_ms", "open_ad_skip_ms")],
-                    "ts")
-            .dropDuplicates(["msg_id"]))
+                    "ts"))
 
 
-def display_rows(raw: DataFrame) -> DataFrame:
-    """One row per display of a page row, with its 1-based array position."""
-    msgs = clean_messages(raw).where(_is_page_row())
+def start_rows(raw: DataFrame) -> DataFrame:
+    return start_columns(repaired_messages(raw)).dropDuplicates(["msg_id"])
+
+
+def display_columns(clean: DataFrame) -> DataFrame:
     d = F.col("d")
-    return (msgs.select("msg_id", "mid", F.col("page")["page_id"].alias("page_id"), "ts",
-                        F.posexplode("displays").alias("p", "d"))
+    return (clean.where(_is_page_row())
+            .select("msg_id", "mid", F.col("page")["page_id"].alias("page_id"), "ts",
+                    F.posexplode("displays").alias("p", "d"))
             .where(d.isNotNull())
             .select("msg_id", (F.col("p") + 1).cast("int").alias("pos"), "mid", "page_id", "ts",
                     d["item"].alias("item"), d["item_type"].alias("item_type"),
                     d["display_type"].alias("display_type"),
-                    integer_text(d["order"]).alias("display_order"), integer_text(d["pos_id"]).alias("pos_id"))
-            .dropDuplicates(["msg_id", "pos"]))
+                    integer_text(d["order"]).alias("display_order"), integer_text(d["pos_id"]).alias("pos_id")))
 
 
-def action_rows(raw: DataFrame) -> DataFrame:
-    """One row per action of a page row; the page's ts replaces the action's own."""
-    msgs = clean_messages(raw).where(_is_page_row())
+def display_rows(raw: DataFrame) -> DataFrame:
+    """One row per display of a page row, with its 1-based array position."""
+    return display_columns(clean_messages(raw)).dropDuplicates(["msg_id", "pos"])
+
+
+def action_columns(clean: DataFrame) -> DataFrame:
     a = F.col("a")
-    return (msgs.select("msg_id", "mid", F.col("page")["page_id"].alias("page_id"), "ts",
-                        F.posexplode("actions").alias("p", "a"))
+    return (clean.where(_is_page_row())
+            .select("msg_id", "mid", F.col("page")["page_id"].alias("page_id"), "ts",
+                    F.posexplode("actions").alias("p", "a"))
             .where(a.isNotNull())
             .select("msg_id", (F.col("p") + 1).cast("int").alias("pos"), "mid", "page_id",
                     a["action_id"].alias("action_id"), a["item"].alias("item"),
-                    a["item_type"].alias("item_type"), "ts")
-            .dropDuplicates(["msg_id", "pos"]))
+                    a["item_type"].alias("item_type"), "ts"))
 
 
-def error_rows(raw: DataFrame) -> DataFrame:
+def action_rows(raw: DataFrame) -> DataFrame:
+    """One row per action of a page row; the page's ts replaces the action's own."""
+    return action_columns(clean_messages(raw)).dropDuplicates(["msg_id", "pos"])
+
+
+def error_columns(clean: DataFrame) -> DataFrame:
     e = F.col("err")
-    return (clean_messages(raw).where(F.col("has_err"))
+    return (clean.where(F.col("has_err"))
             .select("msg_id", "kind", "mid", integer_text(e["error_code"]).alias("error_code"),
-                    e["msg"].alias("msg"), "ts")
-            .dropDuplicates(["msg_id"]))
+                    e["msg"].alias("msg"), "ts"))
+
+
+def error_rows(raw: DataFrame) -> DataFrame:
+    return error_columns(clean_messages(raw)).dropDuplicates(["msg_id"])
 
 
 def page_topic_records(raw: DataFrame) -> DataFrame:

@@ -106,3 +106,44 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
 def page_totals_batch(raw: DataFrame) -> DataFrame:
     """The batch form of the device totals, for comparing a stream with its batch result."""
     return traffic.device_view_totals(logs.page_rows(raw))
+
+
+def log_split_stream(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None):
+    """The raw-log job as a stream: quarantine, repair new-visitor flags, five outputs.
+
+    A device's first-visit day is fixed by its first arriving row and never
+    expires. Each batch writes the devices it saw first under its own batch id
+    in ``devices``; a batch reads only the devices of earlier batches, so a
+    replayed batch recomputes exactly what it wrote before.
+    """
+    stream = _once_per_id(read_messages(spark, source, LOG_SCHEMA, max_files), "msg_id")
+    devices_root = os.path.join(out, "devices")
+
+    def known_devices(batch_id: int) -> DataFrame | None:
+        try:
+            seen = spark.read.parquet(devices_root)
+        except Exception:
+            return None
+        return seen.where(F.col("batch") < batch_id).select("mid", "first_day")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        msgs = logs.log_messages(batch).persist()
+        write_batch_output(msgs.where(F.col("status") == "dirty").select("msg_id", "received_at", F.col("raw").alias("line")),
+                           out, "quarantine", batch_id)
+        clean = msgs.where(F.col("status") == "clean")
+        firsts = logs.first_visit_days(clean)
+        known = known_devices(batch_id)
+        new = firsts if known is None else firsts.join(known, "mid", "left_anti")
+        write_batch_output(new, out, "devices", batch_id)
+        days = new if known is None else known.unionByName(new)
+        repaired = logs.apply_first_visit_days(clean, days)
+        repaired = repaired.withColumn("is_new", F.col("is_new_fixed")).drop("is_new_fixed").persist()
+        write_batch_output(logs.page_columns(repaired), out, "page", batch_id)
+        write_batch_output(logs.start_columns(repaired), out, "start", batch_id)
+        write_batch_output(logs.display_columns(clean), out, "display", batch_id)
+        write_batch_output(logs.action_columns(clean), out, "action", batch_id)
+        write_batch_output(logs.error_columns(clean), out, "error", batch_id)
+        repaired.unpersist()
+        msgs.unpersist()
+
+    return run_batches(stream, handle, checkpoint, name="log_split")
