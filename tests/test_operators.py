@@ -122,3 +122,12 @@ def test_flatten_round_trip(spark):
         (3, "$.a.b", "b", "{}"),
     ])
     assert json.loads('{"a":{"b":[1,{"c":"x"}]},"d":null,"e":[]}')["a"]["b"][1]["c"] == "x"
+
+
+def test_upsert_stream_read_back(spark):
+    from tidemark.sources.sinks import read_upsert, upsert_records
+    rows = spark.createDataFrame([(1, "a", 1, False), (1, "b", 2, False), (2, "c", 3, False), (2, "c", 4, True)],
+                                 "id bigint, v string, seq bigint, gone boolean")
+    rec = upsert_records(rows, ["id"], "seq", deleted="gone")
+    got = as_rows(read_upsert(rec, "id bigint, v string, seq bigint, gone boolean").select("id", "v"))
+    assert got == [(1, "b")]

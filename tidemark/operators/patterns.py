@@ -26,7 +26,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 START_VALUE = 4.9e-324
 
 
+#: Runs handled per Python call; runs are independent, this only batches calls.
+RUNS_PER_CALL = 256
+
+
 def _alert_schedule(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Alerts of a batch of runs, each run scanned on its own."""
+    parts = [_run_alerts(run) for _, run in pdf.groupby("run", sort=False)]
+    if not parts:
+        return pd.DataFrame({"key": [], "start_ts": [], "alert_ts": []})
+    return pd.concat(parts, ignore_index=True)
+
+
+def _run_alerts(pdf: pd.DataFrame) -> pd.DataFrame:
     """Alerts of one run: rises in time order, the run's end (a fall) or none."""
     pdf = pdf.sort_values(["ts", "tb"])
     due = None
@@ -77,5 +89,6 @@ def rising_value_alerts(df: DataFrame, key: str, ts: str, tiebreak: str, value:
              .join(run_end, ["key", "run"], "left")
              .withColumn("duration", F.lit(duration)))
     schema = "key string, start_ts bigint, alert_ts bigint"
-    alerts = rises.groupBy("key", "run").applyInPandas(_alert_schedule, schema)
+    calls = F.floor(F.col("run") / RUNS_PER_CALL).alias("_call")
+    alerts = rises.groupBy("key", calls).applyInPandas(_alert_schedule, schema)
     return alerts.select(F.col("key").alias(key), "start_ts", "alert_ts")

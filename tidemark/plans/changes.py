@@ -20,7 +20,9 @@ def change_records(raw: DataFrame) -> DataFrame:
     and an object ``data``.
     """
     j = F.col("j")
-    parsed = raw.select("seq", "received_at", F.col("line").alias("raw"), parse_change(F.col("line")).alias("j"))
+    # the one-element explode keeps the parse in its own plan node (parsed once per record)
+    parsed = raw.select("seq", "received_at", F.col("line").alias("raw"),
+                        F.explode(F.array(parse_change(F.col("line")))).alias("j"))
     clean = j["table"].isNotNull() & j["type"].isNotNull() & j["data"].isNotNull()
 
     def when_clean(c):

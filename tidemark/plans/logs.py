@@ -22,7 +22,9 @@ def log_messages(raw: DataFrame) -> DataFrame:
     A message is clean when it is a JSON object whose ``common`` is an object
     with a non-empty ``mid`` and whose ``ts`` is an integer.
     """
-    j = parse_log(F.col("line"))
+    # exploding a one-element array keeps the parse in its own plan node, so
+    # the optimizer cannot copy it into every field that reads it
+    j = F.explode(F.array(parse_log(F.col("line"))))
     df = raw.select("msg_id", "received_at", F.col("line").alias("raw"), j.alias("j"))
     clean = F.col("j.common").isNotNull() & (F.length(F.col("j.common")["mid"]) > 0) & F.col("j.ts").isNotNull()
     common = {name: F.when(clean, F.col("j.common")[name]) for name in COMMON_FIELDS}
