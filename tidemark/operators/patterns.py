@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -27,36 +28,34 @@ START_VALUE = 4.9e-324
 
 
 #: Runs handled per Python call; runs are independent, this only batches calls.
-RUNS_PER_CALL = 256
+RUNS_PER_CALL = 4096
 
 
 def _alert_schedule(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Alerts of a batch of runs, each run scanned on its own."""
-    parts = [_run_alerts(run) for _, run in pdf.groupby("run", sort=False)]
-    if not parts:
-        return pd.DataFrame({"key": [], "start_ts": [], "alert_ts": []})
-    return pd.concat(parts, ignore_index=True)
-
-
-def _run_alerts(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Alerts of one run: rises in time order, the run's end (a fall) or none."""
-    pdf = pdf.sort_values(["ts", "tb"])
+    """Alerts of a batch of runs: one pass over the rises sorted by (run, ts, tiebreak)."""
+    pdf = pdf.sort_values(["run", "ts", "tb"])
+    runs, times = pdf["run"].to_numpy(), pdf["ts"].to_numpy()
+    ends = pdf["run_end"].to_numpy(dtype="float64")
+    duration = int(pdf["duration"].iloc[0]) if len(pdf) else 0
+    alerts = []
     due = None
-    out_start, out_alert = [], []
-    end = pdf["run_end"].iloc[0]
-    duration = int(pdf["duration"].iloc[0])
-    for ts in pdf["ts"]:
+    for i in range(len(pdf)):
+        ts = int(times[i])
         if due is not None and ts > due:
-            out_start.append(due - duration)
-            out_alert.append(due)
+            alerts.append(due)
             due = None
         if due is None:
-            due = int(ts) + duration
-    if due is not None and (pd.isna(end) or end > due):
-        out_start.append(due - duration)
-        out_alert.append(due)
-    return pd.DataFrame({"key": pdf["key"].iloc[0], "start_ts": out_start, "alert_ts": out_alert},
-                        columns=["key", "start_ts", "alert_ts"]).astype({"start_ts": "int64", "alert_ts": "int64"})
+            due = ts + duration
+        last_of_run = i + 1 == len(pdf) or runs[i + 1] != runs[i]
+        if last_of_run:
+            end = ends[i]
+            if np.isnan(end) or end > due:
+                alerts.append(due)
+            due = None
+    key = pdf["key"].iloc[0] if len(pdf) else None
+    return pd.DataFrame({"key": [key] * len(alerts),
+                         "start_ts": np.array([a - duration for a in alerts], dtype="int64"),
+                         "alert_ts": np.array(alerts, dtype="int64")})
 
 
 def rising_value_alerts(df: DataFrame, key: str, ts: str, tiebreak: str, value: str, duration: int,
