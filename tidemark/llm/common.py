@@ -85,11 +85,9 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         near = (both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"))
                 .agg(F.min("component").alias("near")))
-        closer = durable(labels.join(near, "node").select(
-            "node", F.least("component", "near").alias("component"), F.col("component").alias("before")))
-        jump = closer.select(F.col("node").alias("component"), F.col("component").alias("further"))
-        new = durable(closer.join(jump, "component", "left").select(
-            "node", F.coalesce("further", "component").alias("component"), "before"))
+        jump = labels.select(F.col("node").alias("closer"), F.col("component").alias("further"))
+        new = durable(labels.join(near, "node").withColumn("closer", F.least("component", "near")).join(jump, "closer").select(
+            "node", F.least("closer", "further").alias("component"), F.col("component").alias("before")))
         labels = new.select("node", "component")
         if new.where("component <> before").isEmpty():
             return labels

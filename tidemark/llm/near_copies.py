@@ -32,7 +32,7 @@ FREQUENT_DOCS = 64
 FREQUENT_SHARE = 0.01
 
 #: Documents of one cluster that a task compares with each other, and the pivots compared with all of them.
-PART_DOCS = 256
+PART_DOCS = 2048
 PIVOTS = 8
 
 REMEMBERED_WORDS = 500_000
