@@ -54,19 +54,20 @@ def anchors(data: np.ndarray, size: int = REPEAT_BYTES) -> tuple[np.ndarray, np.
     return h[least[first].astype(np.int64)], first, np.append(first[1:], starts) - 1
 
 
-def _keys(symbols: np.ndarray, width: int = 4) -> np.ndarray:
-    """The next four symbols from each place on, as numbers that compare like them."""
-    padded = np.concatenate([symbols, np.zeros(width, symbols.dtype)]).astype(np.uint64)
-    key = np.zeros(len(symbols), np.uint64)
-    for at in range(width):
-        key = key << np.uint64(16) | padded[at:at + len(symbols)]
-    return key
+#: Symbols compared at once.
+STEP = 8
+
+
+def _keys(symbols: np.ndarray) -> np.ndarray:
+    """The next eight symbols from each place on, as numbers that compare like them."""
+    padded = np.concatenate([symbols, np.zeros(STEP, symbols.dtype)]).astype(np.uint8)
+    return np.lib.stride_tricks.sliding_window_view(padded, STEP)[:len(symbols)].copy().view(">u8").ravel().astype(np.uint64)
 
 
 def suffix_array(symbols: np.ndarray, depth: int = REPEAT_BYTES) -> np.ndarray:
     """Places in the order of their suffixes' first `depth` symbols, by two-stage sorting.
 
-    Symbols are positive. Suffixes smaller than their successors are sorted directly. Each other
+    Symbols are from 1 to 255. Suffixes smaller than their successors are sorted directly. Each other
     one comes right after its successor is met in a scan of the buckets, by first symbol, in ascending order.
     """
     n = len(symbols)
@@ -77,7 +78,7 @@ def suffix_array(symbols: np.ndarray, depth: int = REPEAT_BYTES) -> np.ndarray:
 
     direct = np.flatnonzero(smaller)
     group, todo = np.zeros(len(direct), np.int64), np.arange(len(direct))
-    for at in range(0, depth, 4):
+    for at in range(0, depth, STEP):
         if not len(todo):
             break
         part = direct[todo]
@@ -118,7 +119,9 @@ def suffix_array(symbols: np.ndarray, depth: int = REPEAT_BYTES) -> np.ndarray:
 
 
 def repeated_starts(regions: list[bytes], size: int = REPEAT_BYTES) -> np.ndarray:
-    """Whether the `size` bytes from each place of the joined regions, one more after each, occur elsewhere in them."""
+    """Whether the `size` bytes from each place of the joined regions, one more after each, occur elsewhere in them.
+
+    Bytes of UTF-8 are below 245, which leaves symbols for the ends."""
     symbols = np.concatenate([np.append(np.frombuffer(r, np.uint8).astype(np.int64) + 2, 1) for r in regions])
     ends = np.cumsum([len(r) + 1 for r in regions])
     room = np.repeat(ends - 1, [len(r) + 1 for r in regions]) - np.arange(len(symbols))
@@ -126,9 +129,9 @@ def repeated_starts(regions: list[bytes], size: int = REPEAT_BYTES) -> np.ndarra
     keys = np.append(_keys(symbols), np.uint64(0))
     same = np.arange(len(order) - 1)
     same = same[(room[order[:-1]] >= size) & (room[order[1:]] >= size)]
-    for at in range(0, size - 3, 4):
+    for at in range(0, size - STEP + 1, STEP):
         same = same[keys[order[same] + at] == keys[order[same + 1] + at]]
-    for at in range(size - size % 4, size):
+    for at in range(size - size % STEP, size):
         same = same[symbols[order[same] + at] == symbols[order[same + 1] + at]]
     out = np.zeros(len(symbols), bool)
     out[order[same]] = out[order[same + 1]] = True
