@@ -20,14 +20,10 @@ from tidemark.llm.personal_data import fit_classifier, redact_personal_data
 from tidemark.session import job_folder
 from tidemark.sources.tables import read_table
 
-#: Texts whose likeliest language scores less are in none that the corpus is made of.
-LEAST_LANGUAGE_SCORE = 0.4
-
-
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without letters, and those in no language that the labelled ones have."""
+    """Drops documents that are in no language: those without letters."""
     judged = predict_languages(docs.withColumn("_text", F.col("text")), fit_languages(docs), text_col="_text", keep=docs.columns)
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    return judged.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

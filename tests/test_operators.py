@@ -131,3 +131,23 @@ def test_upsert_stream_read_back(spark):
     rec = upsert_records(rows, ["id"], "seq", deleted="gone")
     got = as_rows(read_upsert(rec, "id bigint, v string, seq bigint, gone boolean").select("id", "v"))
     assert got == [(1, "b")]
+
+
+def test_flatten_reaches_every_depth(spark):
+    # made-up document, 20 levels deep, with brackets inside a text
+    doc = '{"a":' * 20 + '"[{\\"[["' + "}" * 20
+    rows = flatten_json(spark.createDataFrame([(1, doc)], "id long, doc string"), "id", "doc").collect()
+    assert [(r["path"], r["leaf"]) for r in rows] == [("$" + ".a" * 20, "a")]
+
+
+def test_log_messages_with_unexpected_values(spark):
+    # made-up log lines
+    from tidemark.plans import logs
+    head = '{"common":{"mid":"m"},"ts":%s'
+    lines = [head % "1,\"page\":{\"page_id\":\"p\"},\"displays\":[5,{\"item\":\"7\"}]}", head % "1,\"err\":\"text\"}", head % "1,\"start\":\"text\"}",
+             head % "9000000000000000000}", "{'common':{'mid':'m'},'ts':1}"]
+    raw = spark.createDataFrame(list(enumerate(lines)), "msg_id long, line string").selectExpr("msg_id", "current_timestamp() received_at", "line")
+    rows = {r["msg_id"]: r for r in logs.parse_quarantine(raw).collect()}
+    assert [rows[i]["status"] for i in range(5)] == ["clean", "clean", "clean", "dirty", "dirty"]
+    assert rows[1]["has_err"] and rows[2]["kind"] == "start"
+    assert [r["item"] for r in logs.display_columns(logs.clean_messages(raw)).collect()] == ["7"]

@@ -129,3 +129,20 @@ def test_log_split_stream_outputs(spark, odd):
     exp = batch_pages.join(agree, "mid").select("msg_id", "is_new")
     assert agree.count() > 0
     assert as_rows(got) == as_rows(exp)
+
+
+def test_messages_hours_behind_are_kept(spark):
+    # made-up messages; the second file arrives after the first but is hours older
+    work = tempfile.mkdtemp(prefix="stream-late-")
+    source, out, ck = os.path.join(work, "in"), os.path.join(work, "out"), os.path.join(work, "ck")
+    for hour in ("12", "03"):
+        rows = spark.range(4).selectExpr(f"id + {int(hour)} * 10 seq", f"timestamp'2024-03-05 {hour}:00:00' received_at", "'{}' line")
+        rows.union(rows).coalesce(1).write.mode("append").parquet(source)
+        sj.change_parse_stream(spark, source, out, ck).awaitTermination()
+    assert spark.read.parquet(os.path.join(out, "quarantine")).select("seq").count() == 8
+
+
+def test_kafka_ids_differ_between_partitions(spark):
+    from tidemark.streaming.runner import kafka_message_id
+    ids = spark.range(3).crossJoin(spark.range(4).toDF("offset")).select(kafka_message_id(F.col("id"), F.col("offset")))
+    assert ids.distinct().count() == 12

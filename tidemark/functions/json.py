@@ -13,11 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Behaviour-log message: only the members the jobs read are declared; unknown
-# members are ignored by the parser and survive in the raw line.
+# members are ignored by the parser and survive in the raw line. Members whose
+# mere presence counts, and array elements, are read as text first: a value of
+# another type then neither looks absent nor takes its whole array with it.
 LOG_SCHEMA = (
-    "common map<string,string>, ts bigint, start map<string,string>, "
-    "page map<string,string>, err map<string,string>, "
-    "displays array<map<string,string>>, actions array<map<string,string>>"
+    "common map<string,string>, ts bigint, start string, "
+    "page map<string,string>, err string, displays array<string>, actions array<string>"
 )
 
 # Database change record. ``ts`` is read as text so a non-integral value never
@@ -34,7 +35,17 @@ _E_NOTATION = r"^-?[0-9](\.[0-9]+)?E-?[0-9]+$"
 
 
 def parse_log(line: Column) -> Column:
-    return F.from_json(line, LOG_SCHEMA)
+    return F.from_json(line, LOG_SCHEMA, {"allowSingleQuotes": "false"})
+
+
+def object_members(text: Column) -> Column:
+    """A JSON object's members as texts; null for any other value."""
+    return F.from_json(text, "map<string,string>")
+
+
+def object_elements(elements: Column) -> Column:
+    """The objects among an array's elements."""
+    return F.filter(F.transform(elements, object_members), lambda e: e.isNotNull())
 
 
 def parse_change(line: Column) -> Column:

@@ -8,11 +8,25 @@ their partition. Leaves keep their JSON text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: JSON strings, and everything else that isn't a bracket.
+NOT_BRACKETS = r'"(?:[^"\\]|\\.)*+"|[^\[\]{}]'
 
-def flatten_json(df: DataFrame, id_col: str, text_col: str, max_depth: int = 8) -> DataFrame:
+
+def nesting_depth(text: Column) -> Column:
+    """How deep a document's objects and arrays are nested."""
+    brackets = F.split(F.regexp_replace(text, NOT_BRACKETS, ""), "")
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+
+    def step(acc: Column, bracket: Column) -> Column:
+        now = acc["now"] + F.when(bracket.isin("{", "["), 1).when(bracket.isin("}", "]"), -1).otherwise(0)
+        return F.struct(now.alias("now"), F.greatest(acc["most"], now).alias("most"))
+    return F.aggregate(brackets, start, step, lambda acc: acc["most"])
+
+
+def flatten_json(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row per leaf: (id, path, leaf, value) with ``$.a.b[0].c`` style paths.
 
     ``leaf`` is the last member name on the path (array positions skipped), so
@@ -23,7 +37,7 @@ def flatten_json(df: DataFrame, id_col: str, text_col: str, max_depth: int = 8)
     cur = df.select(F.col(id_col), F.struct(F.lit("$").alias("path"), F.lit(None).cast("string").alias("leaf"),
                                             F.try_parse_json(F.col(text_col)).alias("v")).alias("n"))
     cur = cur.where(F.col("n.v").isNotNull())
-    for _ in range(max_depth):
+    for _ in range(df.agg(F.max(nesting_depth(F.col(text_col)))).first()[0] or 0):
         v, path, leaf = F.col("n.v"), F.col("n.path"), F.col("n.leaf")
         obj = F.try_variant_get(v, "$", "map<string,variant>")
         arr = F.try_variant_get(v, "$", "array<variant>")

@@ -85,7 +85,7 @@ def cart_add_facts(raw: DataFrame, dic: DataFrame) -> DataFrame:
     num = F.when(F.col("change_type") == "insert", new_num).otherwise(new_num - old_num)
     c = (kept.select("seq", data_int("id").alias("id"), data_int("user_id").alias("user_id"),
                      data_int("sku_id").alias("sku_id"), data_money("cart_price").alias("cart_price"),
-                     num.cast("int").alias("sku_num"), F.col("data")["source_type"].alias("source_type"),
+                     num.try_cast("int").alias("sku_num"), F.col("data")["source_type"].alias("source_type"),
                      data_int("source_id").alias("source_id"), F.col("commit_ts").alias("ts"))
          .dropDuplicates(["seq"]))
     return (c.join(code_names(dic, "source_type", "source_type_name"), "source_type")
@@ -101,7 +101,7 @@ def _order_lines(raw: DataFrame) -> DataFrame:
     return (_facts(raw, "order_detail", "insert")
             .select(F.col("seq").alias("line_seq"), F.col("received_at").alias("line_received_at"),
                     data_int("id").alias("order_detail_id"), data_int("order_id").alias("order_id"),
-                    data_int("sku_id").alias("sku_id"), data_int("sku_num").cast("int").alias("sku_num"),
+                    data_int("sku_id").alias("sku_id"), data_int("sku_num").try_cast("int").alias("sku_num"),
                     data_money("order_price").alias("order_price"),
                     data_money("split_activity_amount").alias("split_activity_amount"),
                     data_money("split_coupon_amount").alias("split_coupon_amount"),
@@ -216,7 +216,7 @@ def order_refund_facts(raw: DataFrame, dic: DataFrame) -> DataFrame:
                        F.col("data")["refund_type"].alias("refund_type_code"),
                        F.col("data")["refund_reason_type"].alias("refund_reason_type_code"),
                        F.col("data")["refund_reason_txt"].alias("refund_reason_txt"),
-                       data_int("refund_num").cast("int").alias("refund_num"),
+                       data_int("refund_num").try_cast("int").alias("refund_num"),
                        data_money("refund_amount").alias("refund_amount"))
                .dropDuplicates(["seq"]))
     requested = (_facts(raw, "order_info", "update")

@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import integer_text, parse_log
+from tidemark.functions.json import integer_text, object_elements, object_members, parse_log
 from tidemark.functions.time import utc_day
 
+#: The last millisecond of the year 9999.
+MAX_MILLIS = 253_402_300_799_999
+
 COMMON_FIELDS = ("mid", "uid", "is_new", "ar", "ch", "vc")
 
 
@@ -20,13 +23,14 @@ def log_messages(raw: DataFrame) -> DataFrame:
     """Every raw message with its parse; copies are not yet removed.
 
     A message is clean when it is a JSON object whose ``common`` is an object
-    with a non-empty ``mid`` and whose ``ts`` is an integer.
+    with a non-empty ``mid`` and whose ``ts`` is an integer that names a time up to the year 9999.
     """
     # exploding a one-element array keeps the parse in its own plan node, so
     # the optimizer cannot copy it into every field that reads it
     j = F.explode(F.array(parse_log(F.col("line"))))
     df = raw.select("msg_id", "received_at", F.col("line").alias("raw"), j.alias("j"))
-    clean = F.col("j.common").isNotNull() & (F.length(F.col("j.common")["mid"]) > 0) & F.col("j.ts").isNotNull()
+    clean = F.col("j.common").isNotNull() & (F.length(F.col("j.common")["mid"]) > 0) & F.col("j.ts").between(-MAX_MILLIS, MAX_MILLIS)
+    clean = F.coalesce(clean, F.lit(False))
     common = {name: F.when(clean, F.col("j.common")[name]) for name in COMMON_FIELDS}
     kind = (F.when(F.col("j.start").isNotNull(), "start")
             .when(F.col("j.page").isNotNull(), "page").otherwise("other"))
@@ -37,11 +41,11 @@ def log_messages(raw: DataFrame) -> DataFrame:
         F.when(clean, F.col("j.ts")).alias("ts"),
         F.when(clean, kind).alias("kind"),
         F.when(clean, F.col("j.err").isNotNull()).alias("has_err"),
-        F.when(clean, F.col("j.start")).alias("start"),
+        F.when(clean, object_members(F.col("j.start"))).alias("start"),
         F.when(clean, F.col("j.page")).alias("page"),
-        F.when(clean, F.col("j.err")).alias("err"),
-        F.when(clean, F.col("j.displays")).alias("displays"),
-        F.when(clean, F.col("j.actions")).alias("actions"),
+        F.when(clean, object_members(F.col("j.err"))).alias("err"),
+        F.when(clean, object_elements(F.col("j.displays"))).alias("displays"),
+        F.when(clean, object_elements(F.col("j.actions"))).alias("actions"),
         "raw",
     )
 

@@ -1,13 +1,14 @@
 """Streaming warehouse jobs.
 
-Copies of a message share its id and arrival time, so de-duplication keeps
-each id until the arrival-time watermark passes it.
+Messages can arrive at any time after newer ones, so de-duplication has no
+watermark: it keeps every id in the stream's state and never drops a first delivery.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +16,8 @@ from tidemark.plans import changes, logs, traffic
 from tidemark.streaming.runner import (CHANGE_SCHEMA, LOG_SCHEMA, read_messages, read_output, run_batches,
                                        write_batch_output)
 
-#: How long a redelivered copy may trail the original.
-COPY_DELAY = "1 hour"
-
-
 def _once_per_id(stream: DataFrame, id_col: str) -> DataFrame:
-    return stream.withWatermark("received_at", COPY_DELAY).dropDuplicatesWithinWatermark([id_col])
+    return stream.dropDuplicates([id_col])
 
 
 def change_parse_stream(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None):
@@ -122,7 +119,9 @@ def log_split_stream(spark: SparkSession, source: str, out: str, checkpoint: str
     def known_devices(batch_id: int) -> DataFrame | None:
         try:
             seen = spark.read.parquet(devices_root)
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return seen.where(F.col("batch") < batch_id).select("mid", "first_day")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOG_SCHEMA = "msg_id bigint, received_at timestamp, line string"
@@ -21,14 +21,19 @@ def read_messages(spark: SparkSession, path: str, schema: str, max_files: int |
     return reader.parquet(path)
 
 
+def kafka_message_id(partition: Column, offset: Column) -> Column:
+    """Offsets repeat in every partition of a topic; the id's top 16 bits hold the partition."""
+    return F.shiftleft(partition.cast("bigint"), 47).bitwiseOR(offset)
+
+
 def read_kafka_messages(spark: SparkSession, servers: str, topic: str, id_col: str) -> DataFrame:
-    """Topic values as message rows: the offset as id, the broker time as arrival.
+    """Topic values as message rows: partition and offset as id, the broker time as arrival.
 
     Needs the Kafka connector on the cluster; a null value becomes ''.
     """
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic).option("startingOffsets", "earliest").load())
-    return raw.select(F.col("offset").alias(id_col), F.col("timestamp").alias("received_at"),
+    return raw.select(kafka_message_id(F.col("partition"), F.col("offset")).alias(id_col), F.col("timestamp").alias("received_at"),
                       F.coalesce(F.col("value").cast("string"), F.lit("")).alias("line"))
 
 
