@@ -7,11 +7,11 @@ shuffle then moves only the columns the output needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.json import integer_text, object_elements, object_members, parse_log
-from tidemark.functions.time import utc_day
+from tidemark.functions.time import floor_to, utc_day
 
 #: The last millisecond of the year 9999.
 MAX_MILLIS = 253_402_300_799_999
@@ -70,40 +70,59 @@ def dirty_messages(raw: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# New-visitor repair. Both rules need a device's first row, found by a grouped
-# min over (ts, msg_id): partial aggregation keeps a hot device cheap, and the
-# per-device result joins back (skewed partitions are split by adaptive
-# execution, the small side is broadcast when its measured size allows).
+# New-visitor repair. Both rules need a device's first row. Message rows are
+# never joined on the device alone, as one busy device would then fill a task:
+# they meet their device's answer per minute of its timeline, or row by row.
 # ---------------------------------------------------------------------------
 
+#: Length of one part of a device's timeline (ms).
+PART_MS = 60_000
+
+
+def _with_part(clean: DataFrame) -> DataFrame:
+    return clean.withColumn("_part", floor_to(F.col("ts"), PART_MS))
+
+
+def _first_visit_day(first: F.Column) -> F.Column:
+    """The first-visit day that a device's first row fixes: its own day if it claims to be new, else the day before."""
+    return F.when(first["is_new"] == "1", utc_day(first["ts"])).otherwise(F.date_sub(utc_day(first["ts"]), 1))
+
+
 def first_visit_days(clean: DataFrame) -> DataFrame:
     """Per device, the first-visit day fixed by its first row in (ts, msg_id) order."""
     first = F.min(F.struct("ts", "msg_id", "is_new")).alias("first")
-    return (clean.groupBy("mid").agg(first)
-            .select("mid", F.when(F.col("first.is_new") == "1", utc_day(F.col("first.ts")))
-                    .otherwise(F.date_sub(utc_day(F.col("first.ts")), 1)).alias("first_day")))
+    return clean.groupBy("mid").agg(first).select("mid", _first_visit_day(F.col("first")).alias("first_day"))
 
 
-def apply_first_visit_days(clean: DataFrame, days: DataFrame) -> DataFrame:
-    """Adds ``is_new_fixed``: '1' only on the device's first-visit day."""
+def _repair_by_part(clean: DataFrame, parts: DataFrame) -> DataFrame:
+    """Adds ``is_new_fixed`` from the first-visit day of each (device, part): '1' only on that day."""
     fixed = (F.when(F.col("is_new") == "1",
                     F.when(utc_day(F.col("ts")) == F.col("first_day"), "1").otherwise("0"))
              .otherwise(F.col("is_new")))
-    return clean.join(days, "mid").withColumn("is_new_fixed", fixed).drop("first_day")
+    return _with_part(clean).join(parts, ["mid", "_part"]).withColumn("is_new_fixed", fixed).drop("first_day", "_part")
+
+
+def apply_first_visit_days(clean: DataFrame, days: DataFrame) -> DataFrame:
+    """Adds ``is_new_fixed``, given each device's first-visit day."""
+    return _repair_by_part(clean, _with_part(clean).select("mid", "_part").distinct().join(days, "mid"))
 
 
 def with_repaired_new_flag(clean: DataFrame) -> DataFrame:
-    return apply_first_visit_days(clean, first_visit_days(clean))
+    """Adds ``is_new_fixed``: '1' only on the first-visit day that the device's first row fixes."""
+    parts = _with_part(clean).groupBy("mid", "_part").agg(F.min(F.struct("ts", "msg_id", "is_new")).alias("first"))
+    first = F.min("first").over(Window.partitionBy("mid"))
+    days = parts.withColumn("first", first).select("mid", "_part", _first_visit_day(F.col("first")).alias("first_day"))
+    return _repair_by_part(clean, days)
 
 
 def with_repaired_new_flag_once(clean: DataFrame) -> DataFrame:
     """Adds ``is_new_fixed``: only the device's first row claiming '1' keeps it."""
     claims = (clean.where(F.col("is_new") == "1").groupBy("mid")
-              .agg(F.min(F.struct("ts", "msg_id")).alias("first_claim")))
-    fixed = (F.when(F.col("is_new") == "1",
-                    F.when(F.struct("ts", "msg_id") == F.col("first_claim"), "1").otherwise("0"))
+              .agg(F.min(F.struct("ts", "msg_id")).alias("c"))
+              .select("mid", "c.ts", "c.msg_id", F.lit(True).alias("_first_claim")))
+    fixed = (F.when(F.col("is_new") == "1", F.when(F.col("_first_claim"), "1").otherwise("0"))
              .otherwise(F.col("is_new")))
-    return (clean.join(claims, "mid", "left").withColumn("is_new_fixed", fixed).drop("first_claim"))
+    return (clean.join(claims, ["mid", "ts", "msg_id"], "left").withColumn("is_new_fixed", fixed).drop("_first_claim"))
 
 
 def repair_new_visitor(raw: DataFrame) -> DataFrame:
