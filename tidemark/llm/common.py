@@ -17,6 +17,9 @@ MAX_BLOCKS = 16384
 #: A key with at least one row in so many is joined by broadcast; there are at most as many such keys.
 HOT_SHARE = 4096
 
+#: Edges that one task takes in a round of `components`.
+ROUND_ROWS = 1_000_000
+
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "documents")
@@ -78,16 +81,20 @@ def components(edges: DataFrame) -> DataFrame:
     """Connected components of edges (a, b): one row (node, component) for each node, with the component's smallest node.
 
     In each round every node takes the smallest label among its neighbours and then that label's own label,
-    so long chains shorten quickly. It ends when no label changes.
+    so long chains shorten quickly. It ends when no label changes. A round has as many tasks as its rows
+    need, not one for each shuffle partition, since there are many rounds and the driver keeps a record of every task.
     """
     both = durable(edges.select("a", "b").union(edges.select("b", "a")).distinct())
-    labels = durable(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("component")))
+    tasks = -(-both.count() // ROUND_ROWS) or 1
+    both = durable(both.coalesce(tasks))
+    labels = durable(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("component")).coalesce(tasks))
     while True:
-        near = (both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"))
+        near = (both.join(labels.withColumnRenamed("node", "b"), "b").coalesce(tasks).groupBy(F.col("a").alias("node"))
                 .agg(F.min("component").alias("near")))
         jump = labels.select(F.col("node").alias("closer"), F.col("component").alias("further"))
-        new = durable(labels.join(near, "node").withColumn("closer", F.least("component", "near")).join(jump, "closer").select(
-            "node", F.least("closer", "further").alias("component"), F.col("component").alias("before")))
+        closer = labels.join(near, "node").withColumn("closer", F.least("component", "near")).coalesce(tasks)
+        new = durable(closer.join(jump, "closer").select(
+            "node", F.least("closer", "further").alias("component"), F.col("component").alias("before")).coalesce(tasks))
         labels = new.select("node", "component")
         if new.where("component <> before").isEmpty():
             return labels
