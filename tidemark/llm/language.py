@@ -35,7 +35,7 @@ LETTER = regex.compile(r"\p{L}")
 
 def _byte_classes() -> np.ndarray:
     """Letters of either case share a class, all other ASCII is one, and each other byte has its own; 0 pads."""
-    classes = np.ones(256, np.int64)
+    classes = np.ones(256, np.uint8)
     classes[65:91] = classes[97:123] = np.arange(2, 28)
     classes[128:] = np.arange(28, 156)
     return classes
@@ -48,7 +48,7 @@ CLASS_COUNT = 156
 def windows(text: bytes) -> np.ndarray:
     """A text's byte classes in rows of one window each, the last one padded."""
     rows = max(1, -(-len(text) // WINDOW))
-    out = np.zeros(rows * WINDOW, np.int64)
+    out = np.zeros(rows * WINDOW, np.uint8)
     out[:len(text)] = CLASSES[np.frombuffer(text, np.uint8)]
     return out.reshape(rows, WINDOW)
 
@@ -75,6 +75,7 @@ class ByteNetwork:
 
     def predict(self, rows: np.ndarray, tables: list) -> np.ndarray:
         """Probabilities of each language for each window."""
+        rows = rows.astype(np.int64)
         pairs = np.zeros_like(rows)
         pairs[:, :-1] = rows[:, :-1] * CLASS_COUNT + rows[:, 1:]
         pairs[:, -1] = rows[:, -1] * CLASS_COUNT
