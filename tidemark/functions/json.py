@@ -28,10 +28,13 @@ CHANGE_SCHEMA = (
     "data map<string,string>, old map<string,string>"
 )
 
-# A number that the JSON reader printed in E-notation went through a double and
-# may have lost digits; such values are re-read from the variant form, which
-# keeps every digit.
+# The JSON reader rewrites numbers that it prints through a double: 1.50 becomes
+# 1.5, and large decimals get an exponent. Only lines with such numbers are read again.
 _E_NOTATION = r"^-?[0-9](\.[0-9]+)?E-?[0-9]+$"
+_REWRITTEN = r"\.[0-9]*0\s*[,}\]]|[0-9][eE]"
+
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def parse_log(line: Column) -> Column:
@@ -53,14 +56,26 @@ def parse_change(line: Column) -> Column:
 
 
 def exact_number_text(values: Column, line: Column, member: str) -> Column:
-    """Repair E-notation number texts of one change map from the exact variant form."""
-    exact = F.try_variant_get(F.try_parse_json(line), f"$.{member}", "map<string,string>")
-    has_e = F.exists(F.map_values(values), lambda v: v.rlike(_E_NOTATION))
+    """One change map with its numbers as the line writes them: where needed, it is read again with numbers in quotes."""
+    quoted = F.regexp_replace(line, _NEXT_NUMBER, '$1"$2"')
+    exact = F.from_json(quoted, f"{member} map<string,string>")[member]
+    rewritten = line.rlike(_REWRITTEN) | F.exists(F.map_values(values), lambda v: v.rlike(_E_NOTATION))
     fixed = F.transform_values(
         values,
-        lambda k, v: F.when(v.rlike(_E_NOTATION), F.coalesce(F.element_at(exact, k), v)).otherwise(v),
+        lambda k, v: F.when(v.rlike("^-?[0-9]"), F.coalesce(F.element_at(exact, k), v)).otherwise(v),
     )
-    return F.when(has_e, fixed).otherwise(values)
+    return F.when(rewritten, fixed).otherwise(values)
+
+
+def is_text(value: Column, line: Column, path: str) -> Column:
+    """Whether a member read as text is a JSON string; the line is read again only if it could be something else."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(line), path, "variant"))
+    return F.when(value.rlike(r"^(-?[0-9]|true$|false$|[{\[])"), kind == "STRING").otherwise(value.isNotNull())
+
+
+def ends_as_object(line: Column) -> Column:
+    """Whether a line's last character is a closing brace; the JSON reader ignores what follows an object."""
+    return line.rlike(r"\}\s*$")
 
 
 def integer_text(text: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import exact_number_text, integer_text, money, parse_change
+from tidemark.functions.json import ends_as_object, exact_number_text, integer_text, is_text, money, parse_change
 
 
 def change_records(raw: DataFrame) -> DataFrame:
@@ -23,7 +23,9 @@ def change_records(raw: DataFrame) -> DataFrame:
     # the one-element explode keeps the parse in its own plan node (parsed once per record)
     parsed = raw.select("seq", "received_at", F.col("line").alias("raw"),
                         F.explode(F.array(parse_change(F.col("line")))).alias("j"))
-    clean = j["table"].isNotNull() & j["type"].isNotNull() & j["data"].isNotNull()
+    clean = (is_text(j["table"], F.col("raw"), "$.table") & is_text(j["type"], F.col("raw"), "$.type")
+             & j["data"].isNotNull() & ends_as_object(F.col("raw")))
+    clean = F.coalesce(clean, F.lit(False))
 
     def when_clean(c):
         return F.when(clean, c)
