@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tests.conftest import as_rows, expect_rows
 from tidemark.operators.flatten import flatten_json
-from tidemark.operators.joins import interval_join
+from tidemark.operators.joins import interval_join, window_join
 from tidemark.operators.ordering import running_totals, with_next_row, with_recent_history, with_sessions
 from tidemark.operators.patterns import rising_value_alerts
+from tidemark.plans import sensors
 
 
 def _events(spark, n=400, keys=("a", "b", None), seed=7):
@@ -151,3 +152,17 @@ def test_log_messages_with_unexpected_values(spark):
     assert [rows[i]["status"] for i in range(5)] == ["clean", "clean", "clean", "dirty", "dirty"]
     assert rows[1]["has_err"] and rows[2]["kind"] == "start"
     assert [r["item"] for r in logs.display_columns(logs.clean_messages(raw)).collect()] == ["7"]
+
+
+def test_missing_join_keys_have_no_partner(spark):
+    left = spark.createDataFrame([("a", None, 1_000), ("a", "x", 1_000)], "mid string, item string, ts long")
+    assert [r["item"] for r in window_join(left, left, ["mid", "item"], "ts", 5_000).collect()] == ["x"]
+    assert [r["item"] for r in interval_join(left, left, ["mid", "item"], "ts", -1_000, 1_000).collect()] == ["x"]
+    assert window_join(left, left, ["mid", "item"], "ts", 5_000, how="left").count() == 2
+
+
+def test_cumulative_window_sum(spark):
+    readings = [("s", at * 300_000, float(at)) for at in range(9)] + [("t", 1_000, 2.0), ("t", 1_001, 3.0)]
+    rows = sensors.cumulative_window_sum(spark.createDataFrame(readings, "sensor_id string, ts long, temperature double")).collect()
+    got = {(r["sensor_id"], r["window_start"]): r["cumulative_sum"] for r in rows}
+    assert got == {("s", at * 300_000): at * (at + 1) / 2 for at in range(9)} | {("t", 0): 5.0}

@@ -2,7 +2,8 @@
 
 Every join here has an equality key. Time conditions are turned into an
 extra equality on a window start or time bucket, so pairs are found inside
-``(key, window)`` partitions instead of one partition per key.
+``(key, window)`` partitions instead of one partition per key. A missing key
+equals nothing, so such rows have no partner.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def window_join(left: DataFrame, right: DataFrame, keys: Sequence[str], ts: str,
 
     lw = _prefixed(windowed(left), "left_", keys + ["window_start"])
     rw = _prefixed(windowed(right), "right_", keys + ["window_start"])
-    cond = [lw[k].eqNullSafe(rw[k]) for k in keys + ["window_start"]]
+    cond = [lw[k] == rw[k] for k in keys + ["window_start"]]
     j = lw.join(rw, cond, how)
     pick = (lambda c: F.coalesce(lw[c], rw[c])) if how in ("right", "full") else (lambda c: lw[c])
     return j.select(pick("window_start").alias("window_start"), *[pick(k).alias(k) for k in keys],
@@ -59,7 +60,7 @@ def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str], ts: st
     lo = F.col("left_" + ts) + F.lit(lower)
     hi = F.col("left_" + ts) + F.lit(upper - 1)
     lb = lb.withColumn("_b", F.explode(F.array_distinct(F.array(floor_to(lo, width), floor_to(hi, width)))))
-    cond = [lb[k].eqNullSafe(rb[k]) for k in keys] + [lb["_b"] == rb["_b"]]
+    cond = [lb[k] == rb[k] for k in keys] + [lb["_b"] == rb["_b"]]
     j = lb.join(rb, cond).where(
         (rb["right_" + ts] >= lb["left_" + ts] + lower) & (rb["right_" + ts] < lb["left_" + ts] + upper))
     return j.select(*[lb[k] for k in keys], *[lb[c] for c in lb.columns if c.startswith("left_")],
@@ -91,5 +92,5 @@ def lookup(df: DataFrame, dim: DataFrame, on: Column | str | Sequence[str], how:
 
 
 def code_names(dic: DataFrame, code: str, name: str) -> DataFrame:
-    """The code dictionary as (code, name); a fixed-size table, broadcast."""
-    return F.broadcast(dic.select(F.col("dic_code").alias(code), F.col("dic_name").alias(name)))
+    """The code dictionary as (code, name)."""
+    return dic.select(F.col("dic_code").alias(code), F.col("dic_name").alias(name))

@@ -1,8 +1,7 @@
 """Warehouse facts from database changes.
 
 Each fact is a filter and projection of one table's clean changes, plus
-joins to the code dictionary (a fixed-size table, broadcast) or to other
-change streams on their ids. Every version is kept where the facts need
+joins to the code dictionary or to other change streams on their ids. Every version is kept where the facts need
 versions; latest views use a grouped ``max_by`` instead of a sort.
 """
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from tidemark.operators.ingest import DECIMAL, INTEGER, parse_delimited
 from tidemark.operators.ordering import running_totals
@@ -45,8 +44,7 @@ def cumulative_window_sum(readings: DataFrame, size: int = 5_000) -> DataFrame:
     """Window sums, then a running total over the sensor's windows (one row per window)."""
     w = (with_tumbling(readings, "ts", size).groupBy("sensor_id", "window_start", "window_end")
          .agg(F.sum("temperature").alias("window_sum")))
-    run = Window.partitionBy("sensor_id").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
-    return w.withColumn("cumulative_sum", F.sum("window_sum").over(run))
+    return running_totals(w, ["sensor_id"], ["window_start"], {"cumulative_sum": F.col("window_sum")}, SENSOR_BUCKET_MS, None)
 
 
 def top3_per_minute(readings: DataFrame) -> DataFrame:
