@@ -42,6 +42,7 @@ def test_packing_places_every_token_once(odd_docs, no_docs):
         assert r["start"] == seen[r["doc_id"]] and r["doc_tokens"] == len(own)
         seen[r["doc_id"]] += r["length"]
         assert r["ids_crc32"] == zlib.crc32(own[r["start"]:seen[r["doc_id"]]].tobytes())
+        assert r["ids"] == own[r["start"]:seen[r["doc_id"]]].tolist()
         sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
     assert seen == {i: len(x) for i, x in ids.items()}
     for pieces in sequences.values():

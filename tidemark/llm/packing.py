@@ -127,14 +127,18 @@ def _pack_group(table: pa.Table, path: str, length: int) -> pa.Table:
             rows.append((doc, start, size, zlib.crc32(ids[doc][4 * start:4 * (start + size)]), sizes[doc], group << 32 | number, offset))
             offset += size
     doc, *numbers = zip(*rows)
-    return pa.table([table["key"].take(pa.array(doc)), *[pa.array(n, pa.int64()) for n in numbers]],
-                    ["key", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+    tokens = np.frombuffer(b"".join(ids[d][4 * start:4 * (start + size)] for d, start, size, *_ in rows), "<i4")
+    ends = np.cumsum([0, *numbers[1]])
+    pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens))
+    return pa.table([table["key"].take(pa.array(doc)), *[pa.array(n, pa.int64()) for n in numbers], pieces],
+                    ["key", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
 
 
 def pack_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = SEQUENCE_TOKENS,
                vocabulary: str | None = None) -> DataFrame:
-    """One row for each piece of a document: where it begins there, and its place in a sequence.
+    """One row for each piece of a document: where it begins there, its place in a sequence, and its token ids.
 
+    The `ids` of a sequence's pieces, joined in the order of their `offset`, are the sequence to train on.
     A null text is empty: its end id is packed alone. Rows repeated under one id are packed each for
     itself. An empty table gives no sequences.
     """
@@ -147,10 +151,10 @@ def pack_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     dealt = rows.withColumn("group", F.pmod(F.xxhash64("key", F.substring("text", 1, 64)), F.lit(groups)))
     return (dealt.groupBy("group").applyInArrow(
         lambda table: _pack_group(table, path, length),
-        f"key {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+        f"key {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>")
         .withColumnRenamed("key", id_col))
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Every document, packed into sequences of 2048 tokens."""
-    return pack_texts(documents(spark, base))
+    """Where every document's pieces are in sequences of 2048 tokens, with a checksum in place of their ids."""
+    return pack_texts(documents(spark, base)).drop("ids")
