@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.exact_copies import drop_copies
-from tidemark.llm.language import UNKNOWN, fit_languages, predict_languages
+from tidemark.llm.language import UNKNOWN, fit_languages, has_letters, predict_languages
 from tidemark.llm.near_copies import drop_near_copies
 from tidemark.llm.packing import pack_texts
 from tidemark.llm.personal_data import fit_classifier, redact_personal_data
@@ -22,7 +22,10 @@ from tidemark.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that are in no language: those without letters."""
-    judged = predict_languages(docs.withColumn("_text", F.col("text")), fit_languages(docs), text_col="_text", keep=docs.columns)
+    net = fit_languages(docs)
+    if net is None:
+        return docs.where(has_letters(F.col("text")))
+    judged = predict_languages(docs.withColumn("_text", F.col("text")), net, text_col="_text", keep=docs.columns)
     return judged.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

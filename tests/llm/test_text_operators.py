@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.llm.conftest import ROWS
 from tidemark.llm import bpe, language, packing, personal_data, url_filter
 
@@ -67,6 +68,14 @@ def test_language_on_held_out_documents(spark, sf001, odd_docs, no_docs):
     assert {r["lang_pred"] for r in language.predict_languages(odd_docs, None).collect()} == {"und"}
 
 
+def test_documents_with_letters_stay_whatever_their_label(spark, odd_docs):
+    some = F.when(F.col("doc_id") < 6, "und").otherwise("en")
+    for label in (F.lit(None).cast("string"), F.lit("und"), some):
+        left = corpus_pipeline.known_language(spark, odd_docs.withColumn("lang", label), "")
+        assert {r["doc_id"] for r in left.collect()} == {4, 5, 6, 7}
+    assert language.fit_languages(odd_docs.withColumn("lang", some)).languages == ["en"]
+
+
 def plain_spans(text: str) -> dict:
     """The base kinds by their plain patterns."""
     def digits(m):

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import documents
@@ -33,6 +33,14 @@ UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letter; one that is null has none."""
+    @F.udf("boolean", useArrow=True)
+    def found(value):
+        return LETTER.search(value or "") is not None
+    return found(text)
+
+
 def _byte_classes() -> np.ndarray:
     """Letters of either case share a class, all other ASCII is one, and each other byte has its own; 0 pads."""
     classes = np.ones(256, np.uint8)
@@ -136,9 +144,10 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", label_col: str =
     """Trains on about `texts` labelled texts of each of the 200 most frequent languages.
 
     The sample goes by the texts' hashes, and each text gives one window from its middle. Rows
-    without a text or label are not used; without any other row there is no network.
+    without a text or label are not used, nor are those labelled `und`, which is no language; without
+    any other row there is no network.
     """
-    rows = labelled.where(F.col(label_col).isNotNull() & (F.length(text_col) > 0))
+    rows = labelled.where((F.col(label_col) != UNKNOWN) & (F.length(text_col) > 0))
     counts = rows.groupBy(label_col).count().orderBy(F.desc("count"), label_col).limit(MAX_LANGUAGES).collect()
     if not counts:
         return None
