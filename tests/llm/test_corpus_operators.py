@@ -27,6 +27,12 @@ def test_dropping_copies_keeps_rows_as_they_came(odd_docs, no_docs):
     assert exact_copies.drop_copies(no_docs).collect() == []
 
 
+def test_copies_under_one_id_leave_one_row(spark):
+    rows = [(1, "twice"), (1, "twice"), (None, "no id"), (None, "no id"), (2, "mixed"), (3, "mixed"), (3, "mixed"), (4, "once"), (4, "other")]
+    left = exact_copies.drop_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, left.collect()), key=str) == [(1, "twice"), (3, "mixed"), (4, "once"), (4, "other"), (None, "no id")]
+
+
 def near_groups(rows: list[tuple]) -> list[tuple]:
     """Each document's number of 5-word shingles and smallest linked id, by comparing all that share a shingle."""
     sets = {}

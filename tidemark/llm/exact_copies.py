@@ -45,10 +45,15 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows that stay, with the columns they came with."""
+    """One row for each text, with the columns it came with.
+
+    Rows that repeat a text under its largest id, or under no id, are reduced to any one of them.
+    """
     plain = docs.select(*[F.col(c).alias(f"in_{c}") for c in docs.columns])
-    marked = mark_copies(plain, f"in_{id_col}", f"in_{text_col}")
-    return marked.where("kept").select(*[F.col(f"in_{c}").alias(c) for c in docs.columns])
+    kept = mark_copies(plain, f"in_{id_col}", f"in_{text_col}").where("kept")
+    # only repeated texts are shuffled
+    left = kept.where("group_size = 1").unionByName(kept.where("group_size > 1").dropDuplicates(["text_sha256"]))
+    return left.select(*[F.col(f"in_{c}").alias(c) for c in docs.columns])
 
 
 def document_copies(spark: SparkSession, base: str) -> DataFrame:
