@@ -113,6 +113,12 @@ def test_personal_data_is_tagged_and_redacted(spark, odd_docs, no_docs):
     assert personal_data.fit_classifier(no_docs) is None
 
 
+def test_keys_of_any_length_are_candidates():
+    for size in (20, 200, 201, 5000):
+        key = ("a1B2c3D4e5" * size)[:size]  # a made-up key
+        assert list(personal_data.candidates(f"token = {key}.", [])) == [("secret", 8, 8 + size)]
+
+
 def test_url_rules_and_words(spark):
     urls = ["https://A.Example.com/en/x?q#f", "http://www.example.com/en/1", "http://b.net/fr/2", "http://x.org", None, "no-address", "http://com"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("html", F.lit("<p>example words</p>"))
