@@ -113,6 +113,20 @@ def test_fingerprints_follow_descending_ids(odd_docs, no_docs, spark):
     assert fingerprints.fingerprint_edits(no_docs).collect() == []
 
 
+def test_parts_of_a_view_add_up_to_the_dialogue(spark):
+    # made-up chat turns: ann speaks only at the start, cy only at the end, and the third part has no named speaker
+    who = ["system", "ann", *["bob"] * 126, *[None] * 64, "cy"]
+    turns = [(1, i, w, f"line {i}") for i, w in enumerate(who)]
+    rows = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    for participant in ("ann", "bob", "cy"):
+        heads = {participant: "assistant", "system": "system", None: "user"}
+        whole = "".join(f"<|{heads.get(w, f'user {w}')}|>\nline {i}<|end|>\n" for i, w in enumerate(who))
+        parts = sorted((r for r in rows if r["participant"] == participant), key=lambda r: r["part"])
+        assert "".join(r["rendered"] for r in parts) == whole
+        assert sum(len(r["masks"]) for r in parts) == who.count(participant)
+    assert len(rows) == 12
+
+
 def test_every_participant_gets_a_view(spark):
     # made-up chat turns
     turns = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), (1, 2, "bob", None), (1, 3, "cy", "yo"), (1, 3, "cy", "yo"), (1, None, "ann", "late"), (2, 0, "system", "alone")]
