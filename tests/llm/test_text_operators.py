@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -127,3 +128,12 @@ def test_url_rules_and_words(spark):
                     2: ("b.net", "/fr/2", "net/fr/"), 3: ("x.org", "", None), 4: ("", "", None), 5: ("", "", None), 6: ("com", "", None)}
     assert url_filter.judge_urls(pages.where("false")).collect() == []
     assert url_filter.Segmenter({"blue": 5, "sky": 5, "bluesk": 1}).split("bluesky") == ("blue", "sky")
+
+
+def test_rare_words_split_names(spark):
+    common = " ".join(map("".join, itertools.product("abcdefghijklmnop", repeat=4)))
+    urls = ["http://zuzu.bad.com/", "http://zyzy.good.com/", "http://zuzuzuzu.org/", "http://zyzyzyzy.org/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn(
+        "html", F.when(F.col("page_id") == 0, F.lit(f"{common} zuzu zyzy")))
+    rows = url_filter.judge_urls(pages, [("bad.com", "/", "block"), ("good.com", "/", "allow")]).collect()
+    assert {r["page_id"]: r["verdict"] for r in rows} == {0: "block", 1: "allow", 2: "block", 3: "allow"}

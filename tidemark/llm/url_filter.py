@@ -7,26 +7,25 @@ Bayes, trained on the URLs that rules decide, then scores the words of host and
 from __future__ import annotations
 
 import math
-import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.common import durable, join_groups
 from tidemark.sources.tables import read_table
 
 #: Host, path and verdict. A rule fits its host and all subdomains, under its path; the longest that fits decides.
 RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
          ("net", "/es/", "block"), ("net", "/fr/", "block")]
 
-#: The most frequent words and tokens kept from the counts over all pages.
-MAX_WORDS = 50_000
-MAX_TOKENS = 100_000
-
 #: The longest word the Viterbi search tries, and the longest name it splits at once.
 WORD_CHARS = 20
 NAME_CHARS = 200
 
-TOKEN = re.compile(r"[a-z]+|[0-9]+")
+NAMES = rf"[a-z]{{1,{NAME_CHARS}}}|[0-9]+"
+
+#: Steps in a weight of 1.
+SCALE = 1 << 32
 
 
 def with_address(pages: DataFrame, url_col: str = "url") -> DataFrame:
@@ -47,17 +46,17 @@ def rule_for(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> C
 
 
 class Segmenter:
-    """Splits names into the words that are most likely together, by how often each occurs."""
+    """Splits names into the words that are most likely together, by how often each occurs.
 
-    def __init__(self, counts: dict[str, int]):
-        total = sum(counts.values()) + 1
+    The counts need only hold words found in the names; `total` is then the count of all words.
+    """
+
+    def __init__(self, counts: dict[str, int], total: int | None = None):
+        total = (sum(counts.values()) if total is None else total) + 1
         self.cost = {w: math.log(total / n) for w, n in counts.items()}
         self.unknown = math.log(total) + 2
-        self.known: dict[str, tuple[str, ...]] = {}
 
     def split(self, name: str) -> tuple[str, ...]:
-        if name in self.known:
-            return self.known[name]
         best, back = [0.0], [0]
         for end in range(1, len(name) + 1):
             cost, start = min((best[s] + self.cost.get(name[s:end], self.unknown * (end - s)), s)
@@ -68,28 +67,68 @@ class Segmenter:
         while end:
             words.append(name[back[end]:end])
             end = back[end]
-        if len(self.known) >= MAX_WORDS:
-            self.known.clear()
-        self.known[name] = tuple(words[::-1])
-        return self.known[name]
-
-    def tokens(self, host: str, path: str) -> list[str]:
-        """Words of the host without its last label, then those of the path; numbers become their length."""
-        out = []
-        for mark, text in (("h:", host.rpartition(".")[0]), ("p:", path.lower())):
-            for token in TOKEN.findall(text):
-                parts = [f"#{len(token)}"] if token[0].isdigit() else [
-                    w for at in range(0, len(token), NAME_CHARS) for w in self.split(token[at:at + NAME_CHARS])]
-                out += [mark + w for w in parts]
-        return out
-
-
-def count_words(pages: DataFrame, html_col: str = "html") -> dict[str, int]:
-    """How often the most frequent words occur in all pages, marks and scripts aside."""
+        return tuple(words[::-1])
+
+
+def names_in(host: Column, path: Column) -> Column:
+    """Names in the host without its last label, marked `h:`, then those in the path, marked `p:`; numbers become their length."""
+    def found(mark: str, text: Column) -> Column:
+        names = F.regexp_extract_all(text, F.lit(NAMES), F.lit(0))
+        return F.transform(names, lambda n: F.concat(F.lit(mark), F.when(n.rlike("^[0-9]"), F.concat(F.lit("#"), F.length(n))).otherwise(n)))
+    return F.concat(found("h:", F.regexp_extract(host, r"(?s)^(.*)\.", 1)), found("p:", F.lower(path)))
+
+
+def count_words(pages: DataFrame, html_col: str = "html") -> DataFrame:
+    """How often each word occurs in all pages, marks and scripts aside."""
     text = F.regexp_replace(F.lower(F.coalesce(F.col(html_col), F.lit(""))), r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
     words = pages.select(F.explode(F.regexp_extract_all(text, F.lit(r"[a-z]+"), F.lit(0))).alias("word"))
-    top = words.where(F.length("word") <= WORD_CHARS).groupBy("word").count().orderBy(F.desc("count"), "word").limit(MAX_WORDS)
-    return {r["word"]: r["count"] for r in top.collect()}
+    return words.where(F.length("word") <= WORD_CHARS).groupBy("word").count()
+
+
+def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """Adds `words` to rows of different names. Each name meets only the counts of words found in it."""
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    inside = F.expr(f"""flatten(transform(sequence(1, length(name)), i ->
+        transform(sequence(1, least({WORD_CHARS}, length(name) - i + 1)), n -> substring(name, i, n))))""")
+    parts = names.select("name", F.explode(F.array_distinct(inside)).alias("word"))
+    known = durable(parts.groupBy("word").agg(F.count("*").alias("uses")).join(counts, "word"))
+    met = known.agg(F.sum("uses")).first()[0] or 0
+    found = (join_groups(parts, known, "word", "uses", met).groupBy("name")
+             .agg(F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("counts")))
+
+    @F.udf("array<string>", useArrow=True)
+    def split(name, counts):
+        return list(Segmenter(dict(counts or {}), total).split(name))
+    return names.join(found, "name", "left").select("name", split("name", "counts").alias("words"))
+
+
+def score_addresses(ruled: DataFrame, counts: DataFrame) -> DataFrame:
+    """For addresses without a rule, the sum of their words' weights for blocking; none where no word has a weight.
+
+    Weights are whole multiples of 1 / SCALE, so that their sum is the same in any order.
+    """
+    named = ruled.select("host", "path", F.col("_found.verdict").alias("verdict"), F.explode(names_in(F.col("host"), F.col("path"))).alias("full"))
+    uses = durable(named.groupBy("full").agg(
+        F.count_if(F.col("verdict") == "allow").alias("allow"), F.count_if(F.col("verdict") == "block").alias("block"),
+        F.count_if(F.col("verdict").isNull()).alias("open")).withColumn("name", F.substring("full", 3, 1 << 30)))
+    words = split_names(durable(uses.where("name not like '#%'").select("name").distinct()), counts)
+    tokens = durable(uses.join(words, "name", "left").select(
+        "full", "allow", "block", "open", F.explode(F.coalesce("words", F.array("name"))).alias("word"))
+        .withColumn("token", F.concat(F.substring("full", 1, 2), "word")))
+
+    learned = durable(tokens.groupBy("token").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"), F.count("*").alias("uses"))
+                      .where("allow + block > 0"))
+    allowed, blocked, size, met = learned.agg(F.sum("allow"), F.sum("block"), F.count("*"), F.sum("uses")).first()
+    if not size:
+        return ruled.select("host", "path", F.lit(0).cast("long").alias("score")).where("false")
+    weight = F.log((F.col("block") + 1) / (blocked + size + 1)) - F.log((F.col("allow") + 1) / (allowed + size + 1))
+    weights = learned.select("token", "uses", F.round(weight * SCALE).cast("long").alias("weight"))
+    scores = durable(join_groups(tokens.where("open > 0").select("full", "open", "token"), weights, "token", "uses", met)
+                     .groupBy("full", "open").agg(F.sum("weight").alias("weight")))
+    addresses = (ruled.where("_found is null").select("host", "path").distinct()
+                 .withColumn("full", F.explode(names_in(F.col("host"), F.col("path")))))
+    rows = scores.agg(F.sum("open")).first()[0] or 0
+    return join_groups(addresses, scores, "full", "open", rows).groupBy("host", "path").agg(F.sum("weight").alias("score"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -98,34 +137,20 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None
     The rule's verdict holds where one fits, and naive Bayes decides the rest. Where rules decide
     no row, or only one way, there is nothing to learn from: the rest is then allowed. A null URL has an empty host and path.
     """
-    segmenter = Segmenter(count_words(pages, html_col))
     keep = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     url = pages.select(*keep).withColumn("_url", F.col(url_col))
     ruled = with_address(url, "_url").withColumn("_found", rule_for(F.col("host"), F.col("path"), rules or RULES))
-
-    @F.udf("array<string>", useArrow=True)
-    def tokens(host, path):
-        return segmenter.tokens(host, path)
-
-    sides = (ruled.where("_found is not null").select(F.col("_found.verdict").alias("verdict"), tokens("host", "path").alias("tokens")))
-    sides = sides.select("verdict", F.explode(F.concat(F.array(F.lit("")), "tokens")).alias("token"))
-    counted = (sides.groupBy("token").agg(F.count_if(F.col("verdict") == "allow").alias("allow"), F.count_if(F.col("verdict") == "block").alias("block"))
-               .orderBy(F.desc(F.col("allow") + F.col("block")), "token").limit(MAX_TOKENS).collect())
-    counts = {r["token"]: (r["allow"], r["block"]) for r in counted}
-    allow, block = counts.pop("", (0, 0))
-    weights, prior = {}, 0.0
+    verdict = F.col("_found.verdict")
+    allow, block = ruled.agg(F.count_if(verdict == "allow"), F.count_if(verdict == "block")).first()
+    blocked = F.lit(False)
+    judged = ruled
     if allow and block:
-        prior = math.log(block / allow)
-        totals = [sum(c[i] for c in counts.values()) + len(counts) + 1 for i in (0, 1)]
-        weights = {t: math.log((b + 1) / totals[1]) - math.log((a + 1) / totals[0]) for t, (a, b) in counts.items()}
-
-    @F.udf("boolean", useArrow=True)
-    def blocked(host, path):
-        return bool(weights) and prior + sum(weights.get(t, 0.0) for t in segmenter.tokens(host, path)) > 0
-
-    judged = ruled.withColumn("_blocked", F.when(F.col("_found").isNull(), blocked("host", "path")))
+        scores = score_addresses(ruled.select("host", "path", "_found"), durable(count_words(pages, html_col)))
+        judged = ruled.join(scores.withColumnsRenamed({"host": "_host", "path": "_path", "score": "_score"}),
+                            F.col("_found").isNull() & (F.col("host") == F.col("_host")) & (F.col("path") == F.col("_path")), "left")
+        blocked = F.coalesce("_score", F.lit(0)) > -round(math.log(block / allow) * SCALE)
     return judged.select(*keep, "host", "path", F.col("_found.rule").alias("rule"),
-                         F.coalesce("_found.verdict", F.when(F.col("_blocked"), "block").otherwise("allow")).alias("verdict"))
+                         F.coalesce("_found.verdict", F.when(blocked, "block").otherwise("allow")).alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
