@@ -78,6 +78,17 @@ GROUP BY word ORDER BY word
 """
 
 
+#: A piece of text's ids, as little-endian numbers of 32 bits, and the bytes decoded from them.
+Coded = tuple[bytes, bytes]
+
+
+def _slices(lists: pa.ListArray) -> Iterator[bytes]:
+    """Each list of ids as little-endian numbers of 32 bits."""
+    data = lists.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes()
+    ends = (4 * np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))).tolist()
+    return (data[start:end] for start, end in zip([0, *ends], ends))
+
+
 class RecursiveEncoder:
     """Encodes as the tiktoken library does with a file of ranks and PATTERN, without special tokens."""
 
@@ -88,37 +99,38 @@ class RecursiveEncoder:
         self.db.register("tokens", pa.table({"id": pa.array(ranks.values(), pa.int32()), "code": [t.hex() for t in ranks]}))
         self.db.execute(TABLES)
         self.db.unregister("tokens")
-        self.bytes_of = {rank: token for token, rank in ranks.items()}
-        self.whole = {token: np.array([rank], "<u4").tobytes() for token, rank in ranks.items()}  # a word that is a token needs no merges
-        self.words: dict[bytes, bytes] = {}
-        self.stretches: dict[str, tuple[bytes, bytes]] = {}
+        self.ranks, self.bytes_of = ranks, {rank: token for token, rank in ranks.items()}
+        self.words: dict[str, Coded] = {}
+        self.stretches: dict[str, Coded] = {}
 
-    def _contract(self, words: list[bytes]) -> Iterator[list[int]]:
+    def _contract(self, words: list[bytes]) -> Iterator[bytes]:
         """Ids of each word. A word of n bytes takes up to n steps of as many rows, so few long ones share a query."""
         start = 0
-        costs = list(itertools.accumulate((len(w) ** 2 // 2 + 1 for w in words), initial=0))
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        costs = np.append(0, np.cumsum(sizes**2 // 2 + 1))
         while start < len(words):
             end = max(start + 1, int(np.searchsorted(costs, costs[start] + QUERY_ROWS, "right")) - 1)
-            some = words[start:end]
-            places = list(itertools.accumulate((len(w) + 1 for w in some), initial=0))[:-1]
-            self.db.register("words", pa.table({"word": pa.array(range(len(some)), pa.int32()), "start": pa.array(places, pa.int32()),
-                                                "code": [w.hex() for w in some]}))
-            yield from self.db.sql(ENCODE).to_arrow_table()["ids"].to_pylist()
+            places = np.append(0, np.cumsum(sizes[start:end - 1] + 1)).astype(np.int32)
+            self.db.register("words", pa.table({"word": np.arange(end - start, dtype=np.int32), "start": places,
+                                                "code": [w.hex() for w in words[start:end]]}))
+            yield from _slices(self.db.sql(ENCODE).to_arrow_table()["ids"].combine_chunks())
             start = end
 
-    def _contract_long(self, word: bytes) -> list[int]:
+    def _contract_long(self, word: bytes) -> bytes:
         """Ids of a long word, from blocks encoded apart.
 
         Tokens are a word's encoding if every two neighbours, encoded together, give themselves again. Where two
         blocks meet and this fails, the tokens around are encoded anew as one block, further each time.
         """
-        runs, reach = list(self._contract([word[i:i + BLOCK] for i in range(0, len(word), BLOCK)])), 4
+        def contract(words: list[bytes]) -> list[list[int]]:
+            return [np.frombuffer(ids, "<u4").tolist() for ids in self._contract(words)]
+        runs, reach = contract([word[i:i + BLOCK] for i in range(0, len(word), BLOCK)]), 4
         while True:
             seams = list({(a[-1], b[0]) for a, b in zip(runs, runs[1:])})
-            found = self._contract([self.bytes_of[a] + self.bytes_of[b] for a, b in seams])
+            found = contract([self.bytes_of[a] + self.bytes_of[b] for a, b in seams])
             right = {s for s, ids in zip(seams, found) if ids == list(s)}
             if len(right) == len(seams):
-                return [i for run in runs for i in run]
+                return np.array([i for run in runs for i in run], "<u4").tobytes()
             joined, anew = runs[:1], []
             for run in runs[1:]:
                 last = joined[-1]
@@ -129,47 +141,32 @@ class RecursiveEncoder:
                 anew.append(len(joined) - 1)
                 if run[reach:]:
                     joined.append(run[reach:])
-            for at, ids in zip(anew, self._contract([b"".join(map(self.bytes_of.__getitem__, joined[at])) for at in anew])):
+            for at, ids in zip(anew, contract([b"".join(map(self.bytes_of.__getitem__, joined[at])) for at in anew])):
                 joined[at] = ids
             runs, reach = joined, 2 * reach
 
-    def _learn(self, stretches: list[str]) -> None:
-        """Encodes and decodes new stretches of text. All but those that a text begins with start at a certain cut, so they are matched together."""
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        stretches.sort(key=lambda s: CERTAIN_CUT.match(s) is None)
-        joined = sum(CERTAIN_CUT.match(s) is not None for s in stretches)
-        found = regex.findall(PATTERN, "".join(stretches[:joined]))
-        for stretch in stretches[joined:]:
-            found += regex.findall(PATTERN, stretch)
-        found = [p.encode() for p in found]
-        new = [w for w in set(found) if w not in self.whole and w not in self.words]
-        short = [w for w in new if len(w) <= BLOCK]
-        self.words.update(zip(short, (np.array(ids, "<u4").tobytes() for ids in self._contract(short))))
-        self.words.update((w, np.array(self._contract_long(w), "<u4").tobytes()) for w in new if len(w) > BLOCK)
-        encoded, at = [], 0
-        for stretch in stretches:
-            left, ids = len(stretch.encode()), []
-            while left:
-                ids.append(self.whole.get(found[at]) or self.words[found[at]])
-                left -= len(found[at])
-                at += 1
-            encoded.append(b"".join(ids))
-        self.stretches.update(zip(stretches, zip(encoded, self.decode(encoded))))
+    def _learn(self, words: set[str]) -> None:
+        """Encodes new matches of PATTERN, and decodes them again. A word that is a token needs no merges."""
+        coded = {w: w.encode() for w in words}
+        ids = {w: np.array([self.ranks[b]], "<u4").tobytes() for w, b in coded.items() if b in self.ranks}
+        short = [w for w, b in coded.items() if len(b) <= BLOCK and w not in ids]
+        ids.update(zip(short, self._contract([coded[w] for w in short])))
+        ids.update((w, self._contract_long(b)) for w, b in coded.items() if w not in ids)
+        self.words.update(zip(ids, zip(ids.values(), self.decode(list(ids.values())))))
 
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         """The bytes of each list of ids, which are little-endian numbers of 32 bits. Not every list is valid UTF-8."""
         offsets = np.cumsum([0, *(len(e) // 4 for e in encoded)])
         ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
-        filled = np.flatnonzero(np.diff(offsets))
-        self.db.register("encoded", pa.table({"word": pa.array(range(len(encoded)), pa.int32()), "ids": ids}))
+        self.db.register("encoded", pa.table({"word": np.arange(len(encoded), dtype=np.int32), "ids": ids}))
+        filled = np.flatnonzero(np.diff(offsets)).tolist()
         decoded = [b""] * len(encoded)
-        for at, text in zip(filled.tolist(), self.db.sql(DECODE).to_arrow_table()["bytes"].to_pylist()):
+        for at, text in zip(filled, self.db.sql(DECODE).to_arrow_table()["bytes"].to_pylist()):
             decoded[at] = text
         return decoded
 
-    def read(self, texts: Iterable[str]) -> Iterator[tuple[bytes, bytes]]:
-        """For each text its ids, as little-endian numbers of 32 bits, and the bytes decoded from them."""
+    def read(self, texts: Iterable[str]) -> Iterator[Coded]:
+        """Encodes and decodes each text."""
         group, size = [], 0
         for text in texts:
             group.append(text)
@@ -179,19 +176,32 @@ class RecursiveEncoder:
                 group, size = [], 0
         yield from self._read(group)
 
-    def _read(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
-        if len(self.stretches) > REMEMBERED:
-            self.stretches.clear()
+    def _read(self, texts: list[str]) -> Iterator[Coded]:
+        for memory in (self.stretches, self.words):
+            if len(memory) > REMEMBERED:
+                memory.clear()
         split = [CERTAIN_CUT.split(t) for t in texts]
-        new = set().union(*split).difference(self.stretches, [""])
-        if new:
-            self._learn(list(new))
+        begins = {s[0] for s in split}.difference(self.stretches)
+        others = list(set(itertools.chain.from_iterable(s[1:] for s in split)).difference(self.stretches))
+        # all but what a text begins with start at a certain cut, so they are matched together
+        found = regex.findall(PATTERN, "".join(others))
+        for text in begins:
+            found += regex.findall(PATTERN, text)
+        if new := set(found).difference(self.words):
+            self._learn(new)
+        words = iter(found)
+        for stretch in [*others, *begins]:
+            left, parts = len(stretch), []
+            while left:
+                word = next(words)
+                parts.append(self.words[word])
+                left -= len(word)
+            self.stretches[stretch] = parts[0] if len(parts) == 1 else tuple(map(b"".join, zip(*parts))) or (b"", b"")
         for stretches in split:
-            found = [self.stretches[s] for s in stretches if s]
-            yield b"".join([f[0] for f in found]), b"".join([f[1] for f in found])
-        for s in new:
-            if len(s) > REMEMBERED_CHARS:
-                del self.stretches[s]
+            yield tuple(map(b"".join, zip(*map(self.stretches.__getitem__, stretches))))
+        for stretch in [*others, *begins]:
+            if len(stretch) > REMEMBERED_CHARS:
+                del self.stretches[stretch]
 
 
 @functools.cache
