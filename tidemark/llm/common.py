@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +22,10 @@ MAX_BLOCKS = 16384
 #: A key with at least one row in so many is joined by broadcast; there are at most as many such keys.
 HOT_SHARE = 4096
 
+#: Bytes and rows of text that a Python worker works on at once.
+SLICE_BYTES = 4_000_000
+SLICE_ROWS = 50_000
+
 #: Edges that one task takes in a round of `components`.
 ROUND_ROWS = 1_000_000
 
@@ -37,6 +46,17 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """Cuts batches into parts with a bounded size of text, one longer text aside. Spark bounds a batch's rows only."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = done = 0
+        while start < len(batch):
+            end = max(start + 1, min(start + SLICE_ROWS, int(np.searchsorted(ends, done + SLICE_BYTES, "right"))))
+            yield batch.slice(start, end - start)
+            start, done = end, ends[end - 1]
+
+
 def filter_blocks(keys: int, bits_per_key: int = 16) -> int:
     return min(MAX_BLOCKS, max(1, -(-keys * bits_per_key // BLOCK_BITS)))
 

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import bit_filter, components, documents, durable, filter_blocks, join_groups, look_up, with_bits
+from tidemark.llm.common import bit_filter, components, documents, durable, filter_blocks, join_groups, look_up, text_slices, with_bits
 
 NGRAM_WORDS = 5
 
@@ -79,7 +79,7 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
     """Per document: its set's size and id. Besides, rows with a null size: tokens that are frequent in a batch, and in how many of its sets."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, 1):
             sets = [ngrams(t.as_py(), words) for t in batch.column(1)]
             ids = [_set_id(s) for s in sets]
             tokens, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *dict(zip(ids, sets)).values()]), return_counts=True)
@@ -102,30 +102,29 @@ def _index(docs: DataFrame, words: int, frequent: np.ndarray, buckets: int) -> D
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in (whole.slice(i, 50_000) for i in range(0, len(whole), 50_000)):
-                sets = {_set_id(s): s for s in (ngrams(t.as_py(), words) for t in batch.column(1)) if len(s)}
-                heads, singles, pairs = [], [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
-                for at, (key, tokens) in enumerate(sets.items()):
-                    often = np.isin(tokens, frequent, assume_unique=True)
-                    rare, known = tokens[~often], tokens[often]
-                    heads.append((key, len(tokens), len(rare)))
-                    singles.append(rare >> np.uint64(16) << np.uint64(16) | np.uint64(at))
-                    if len(rare) <= len(tokens) // 5:
-                        known = known[:2 * (len(tokens) // 4 + 1)]
-                        both = _mixed(known[:-1] * MIX + known[1:])
-                        pairs.append(both >> np.uint64(16) << np.uint64(16) | np.uint64(at))
-                if not heads:
-                    continue
-                head, packed = np.array(heads, np.int64).tobytes(), np.concatenate(singles)
-                place = ((packed >> np.uint64(16)) % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(place, kind="stable")
-                packed, bounds = packed[order], np.searchsorted(place[order], np.arange(buckets + 1))
-                rows = [(b, head, packed[s:e].tobytes()) for b, (s, e) in enumerate(zip(bounds, bounds[1:])) if e > s]
-                if len(both := np.concatenate(pairs)):
-                    rows.append((-1 - abs(heads[0][0]), head, both.tobytes()))  # not counted, so each batch's stay apart
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))],
-                                                 ["bucket", "sets", "tokens"])
+        for batch in text_slices(batches, 1):
+            sets = {_set_id(s): s for s in (ngrams(t.as_py(), words) for t in batch.column(1)) if len(s)}
+            heads, singles, pairs = [], [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
+            for at, (key, tokens) in enumerate(sets.items()):
+                often = np.isin(tokens, frequent, assume_unique=True)
+                rare, known = tokens[~often], tokens[often]
+                heads.append((key, len(tokens), len(rare)))
+                singles.append(rare >> np.uint64(16) << np.uint64(16) | np.uint64(at))
+                if len(rare) <= len(tokens) // 5:
+                    known = known[:2 * (len(tokens) // 4 + 1)]
+                    both = _mixed(known[:-1] * MIX + known[1:])
+                    pairs.append(both >> np.uint64(16) << np.uint64(16) | np.uint64(at))
+            if not heads:
+                continue
+            head, packed = np.array(heads, np.int64).tobytes(), np.concatenate(singles)
+            place = ((packed >> np.uint64(16)) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(place, kind="stable")
+            packed, bounds = packed[order], np.searchsorted(place[order], np.arange(buckets + 1))
+            rows = [(b, head, packed[s:e].tobytes()) for b, (s, e) in enumerate(zip(bounds, bounds[1:])) if e > s]
+            if len(both := np.concatenate(pairs)):
+                rows.append((-1 - abs(heads[0][0]), head, both.tobytes()))  # not counted, so each batch's stay apart
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))],
+                                             ["bucket", "sets", "tokens"])
 
     def count(table: pa.Table) -> pa.Table:
         heads = [np.frombuffer(h.as_py(), np.int64).reshape(-1, 3) for h in table["sets"]]
