@@ -54,8 +54,9 @@ def anchors(data: np.ndarray, size: int = REPEAT_BYTES) -> tuple[np.ndarray, np.
     return h[least[first].astype(np.int64)], first, np.append(first[1:], starts) - 1
 
 
-#: Symbols compared at once.
+#: Symbols in one number that compares like them, and symbols that a rank stands for.
 STEP = 8
+RANKED = 32
 
 
 def _keys(symbols: np.ndarray) -> np.ndarray:
@@ -64,6 +65,23 @@ def _keys(symbols: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, STEP)[:len(symbols)].copy().view(">u8").ravel().astype(np.uint64)
 
 
+def _dense(keys: np.ndarray) -> np.ndarray:
+    """Numbers from 1 on in the order of the keys, equal for equal ones."""
+    order = np.argsort(keys)
+    ranks = np.empty(len(keys), np.uint64)
+    ranks[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0) + 1
+    return ranks
+
+
+def _ranks(symbols: np.ndarray) -> np.ndarray:
+    """The order of the next 32 symbols from each place on, by doubling; 0 for the place after the last."""
+    ranks, width = _dense(_keys(symbols)), STEP
+    while width < RANKED:
+        after = np.append(ranks[width:], np.zeros(min(width, len(ranks)), np.uint64))
+        ranks, width = _dense(ranks << np.uint64(32) | after), 2 * width
+    return np.append(ranks, np.uint64(0))
+
+
 def suffix_array(symbols: np.ndarray, depth: int = REPEAT_BYTES) -> np.ndarray:
     """Places in the order of their suffixes' first `depth` symbols, by two-stage sorting.
 
@@ -74,18 +92,18 @@ def suffix_array(symbols: np.ndarray, depth: int = REPEAT_BYTES) -> np.ndarray:
     nxt = np.append(symbols[1:], 0)
     change = np.flatnonzero(symbols != nxt)
     smaller = (symbols < nxt)[change[np.searchsorted(change, np.arange(n))]]
-    keys = np.append(_keys(symbols), np.uint64(0))
+    ranks = _ranks(symbols)
 
     direct = np.flatnonzero(smaller)
-    group, todo = np.zeros(len(direct), np.int64), np.arange(len(direct))
-    for at in range(0, depth, STEP):
+    group, todo = np.zeros(len(direct), np.uint64), np.arange(len(direct))  # those with a common start so far form a group
+    for at in range(0, depth, RANKED):
         if not len(todo):
             break
         part = direct[todo]
-        key = keys[np.minimum(part + at, n)]
-        order = np.lexsort((key, group[todo])) if at else np.argsort(key, kind="stable")
-        direct[todo], key, own = part[order], key[order], group[todo][order]
-        new = np.append(True, (key[1:] != key[:-1]) | (own[1:] != own[:-1]))
+        key = group[todo] << np.uint64(32) | ranks[np.minimum(part + at, n)]
+        order = np.argsort(key)
+        direct[todo], key = part[order], key[order]
+        new = np.append(True, key[1:] != key[:-1])
         group[todo] = todo[np.maximum.accumulate(np.where(new, np.arange(len(todo)), 0))]
         tied = ~new
         tied[:-1] |= ~new[1:]
