@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.tables import read_table
 
-#: Turns rendered together. A longer dialogue is rendered in parts, so that no row or task holds an endless one.
-PART_TURNS = 64
-
 #: Speakers who set the scene and take no one's place.
 NARRATORS = ("system",)
 
@@ -31,36 +28,23 @@ def _head(speaker: Column, assistant: Column) -> Column:
 
 def rotate_perspectives(turns: DataFrame, dialogue_col: str = "conv_id", order_col: str = "turn",
                         speaker_col: str = "role", text_col: str = "text") -> DataFrame:
-    """One row for each dialogue part and participant: the text and its trained spans.
+    """One row for each dialogue and participant: the whole dialogue as text, and its trained spans.
 
-    A part holds the turns numbered from a multiple of 64 to just before the next. Everyone who speaks in a dialogue gets
-    a row for each of its parts, so a participant's parts, joined in order, are the whole dialogue. `masks` has the start
-    and end, in characters, of what the participant says in the part, with the closing mark. Repeated rows count once;
-    turns that tie on their number follow each other by speaker and text. A null text is empty, a
+    `masks` has the start and end, in characters, of what the participant says, with the closing mark. Repeated rows
+    count once; turns that tie on their number follow each other by speaker and text. A null text is empty, a
     null speaker is an unnamed user whose view is not rendered. A turn without a number or a
-    dialogue has no place in an order and becomes a part of its own, with a negative part number.
+    dialogue has no place in an order: it is rendered alone, with a negative number in `part`, which is 0 for dialogues.
     Dialogues without any participant give no rows.
     """
     clean = turns.select(
         F.col(dialogue_col).alias("dialogue"), F.col(order_col).cast("long").alias("turn"),
         F.col(speaker_col).cast("string").alias("speaker"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).distinct()
     alone = -1 - F.expr("shiftrightunsigned(xxhash64(dialogue, turn, speaker, text), 2)")
-    part = F.when(F.col("turn").isNull() | F.col("dialogue").isNull(), alone).otherwise(F.expr(f"floor(turn / {PART_TURNS})"))
-    said = clean.select("dialogue", part.alias("part"), F.struct("turn", "speaker", "text").alias("said"))
-
-    # the participants of dialogues with several parts are sent to each part, without the texts
-    numbered = turns.select(
-        F.col(dialogue_col).alias("dialogue"), F.expr(f"floor(cast(`{order_col}` as long) / {PART_TURNS})").alias("part"),
-        F.col(speaker_col).cast("string").alias("speaker")).where("dialogue is not null and part is not null")
-    speaks = ~F.col("speaker").isin(*NARRATORS)
-    everyone = (numbered.groupBy("dialogue").agg(F.min("part").alias("first"), F.max("part").alias("last"),
-                                                 F.collect_set(F.when(speaks, F.col("speaker"))).alias("everyone"))
-                .where("first < last").select("dialogue", "everyone"))
-    sent = numbered.select("dialogue", "part").distinct().join(everyone, "dialogue")
-    parts = (said.unionByName(sent, allowMissingColumns=True).groupBy("dialogue", "part")
-             .agg(F.sort_array(F.collect_list("said")).alias("turns"), F.first("everyone", ignorenulls=True).alias("everyone")))
+    part = F.when(F.col("turn").isNull() | F.col("dialogue").isNull(), alone).otherwise(0)
+    parts = (clean.groupBy("dialogue", part.alias("part"))
+             .agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns")))
     seen = F.array_distinct(F.filter(F.col("turns.speaker"), lambda s: s.isNotNull() & ~s.isin(*NARRATORS)))
-    views = parts.withColumn("participant", F.explode(F.coalesce("everyone", seen)))
+    views = parts.withColumn("participant", F.explode(seen))
 
     close = "<|end|>\n"
     pieces = F.transform("turns", lambda t: F.struct(
