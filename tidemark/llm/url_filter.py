@@ -18,11 +18,10 @@ from tidemark.sources.tables import read_table
 RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
          ("net", "/es/", "block"), ("net", "/fr/", "block")]
 
-#: The longest word the Viterbi search tries, and the longest name it splits at once.
-WORD_CHARS = 20
-NAME_CHARS = 200
+#: Words of up to so many letters are looked up in names directly, longer ones by their first letters.
+HEAD_CHARS = 20
 
-NAMES = rf"[a-z]{{1,{NAME_CHARS}}}|[0-9]+"
+NAMES = r"[a-z]+|[0-9]+"
 
 #: Steps in a weight of 1.
 SCALE = 1 << 32
@@ -53,16 +52,22 @@ class Segmenter:
 
     def __init__(self, counts: dict[str, int], total: int | None = None):
         total = (sum(counts.values()) if total is None else total) + 1
-        self.cost = {w: math.log(total / n) for w, n in counts.items()}
-        self.unknown = math.log(total) + 2
+        self.cost = {w: round(math.log(total / n) * SCALE) for w, n in counts.items()}
+        self.lengths = sorted(set(map(len, counts)))
+        self.unknown = round((math.log(total) + 2) * SCALE)  # for each letter
 
     def split(self, name: str) -> tuple[str, ...]:
-        best, back = [0.0], [0]
+        best, back = [0], [0]
+        stray = (0, 0)  # where an unknown word had best begin
         for end in range(1, len(name) + 1):
-            cost, start = min((best[s] + self.cost.get(name[s:end], self.unknown * (end - s)), s)
-                              for s in range(max(0, end - WORD_CHARS), end))
+            options = [(stray[0] + self.unknown * end, stray[1])]
+            for size in self.lengths:
+                if size <= end and (cost := self.cost.get(name[end - size:end])) is not None:
+                    options.append((best[end - size] + cost, end - size))
+            cost, start = min(options)
             best.append(cost)
             back.append(start)
+            stray = min(stray, (cost - self.unknown * end, end))
         words, end = [], len(name)
         while end:
             words.append(name[back[end]:end])
@@ -82,18 +87,21 @@ def count_words(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """How often each word occurs in all pages, marks and scripts aside."""
     text = F.regexp_replace(F.lower(F.coalesce(F.col(html_col), F.lit(""))), r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
     words = pages.select(F.explode(F.regexp_extract_all(text, F.lit(r"[a-z]+"), F.lit(0))).alias("word"))
-    return words.where(F.length("word") <= WORD_CHARS).groupBy("word").count()
+    return words.groupBy("word").count()
 
 
 def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
     """Adds `words` to rows of different names. Each name meets only the counts of words found in it."""
     total = counts.agg(F.sum("count")).first()[0] or 0
     inside = F.expr(f"""flatten(transform(sequence(1, length(name)), i ->
-        transform(sequence(1, least({WORD_CHARS}, length(name) - i + 1)), n -> substring(name, i, n))))""")
+        transform(sequence(1, least({HEAD_CHARS}, length(name) - i + 1)), n -> substring(name, i, n))))""")
     parts = names.select("name", F.explode(F.array_distinct(inside)).alias("word"))
     known = durable(parts.groupBy("word").agg(F.count("*").alias("uses")).join(counts, "word"))
     met = known.agg(F.sum("uses")).first()[0] or 0
-    found = (join_groups(parts, known, "word", "uses", met).groupBy("name")
+    heads = parts.where(F.length("word") == HEAD_CHARS).withColumnRenamed("word", "head")
+    longer = counts.where(F.length("word") > HEAD_CHARS).withColumn("head", F.substring("word", 1, HEAD_CHARS))
+    long = heads.join(longer, "head").where(F.contains("name", "word")).select("name", "word", "count")
+    found = (join_groups(parts, known, "word", "uses", met).select("name", "word", "count").unionByName(long).groupBy("name")
              .agg(F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("counts")))
 
     @F.udf("array<string>", useArrow=True)
@@ -136,6 +144,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None
 
     The rule's verdict holds where one fits, and naive Bayes decides the rest. Where rules decide
     no row, or only one way, there is nothing to learn from: the rest is then allowed. A null URL has an empty host and path.
+    An address without any known word gets the verdict that rules give more often.
     """
     keep = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     url = pages.select(*keep).withColumn("_url", F.col(url_col))
