@@ -22,9 +22,8 @@ WINDOW = 512
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 
-#: Labelled texts used for training: about this many of each language, for the most frequent languages.
+#: Labelled texts used for training: about this many of each language.
 TRAINING_TEXTS = 1000
-MAX_LANGUAGES = 200
 
 #: Windows computed together.
 BATCH_WINDOWS = 256
@@ -141,14 +140,14 @@ def train(rows: np.ndarray, labels: np.ndarray, languages: list[str], epochs: in
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", label_col: str = "lang",
                   texts: int = TRAINING_TEXTS, seed: int = 0) -> ByteNetwork | None:
-    """Trains on about `texts` labelled texts of each of the 200 most frequent languages.
+    """Trains on about `texts` labelled texts of each language.
 
     The sample goes by the texts' hashes, and each text gives one window from its middle. Rows
     without a text or label are not used, nor are those labelled `und`, which is no language; without
     any other row there is no network.
     """
     rows = labelled.where((F.col(label_col) != UNKNOWN) & (F.length(text_col) > 0))
-    counts = rows.groupBy(label_col).count().orderBy(F.desc("count"), label_col).limit(MAX_LANGUAGES).collect()
+    counts = rows.groupBy(label_col).count().collect()
     if not counts:
         return None
     share = F.create_map(*[F.lit(x) for r in counts for x in (r[0], min(1.0, texts / r["count"]))])
