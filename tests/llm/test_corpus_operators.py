@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
+from tests.llm import conftest
 from tidemark.llm import exact_copies, fingerprints, near_copies, perspectives, repeats
 
 
@@ -107,24 +108,27 @@ def test_fingerprints_follow_descending_ids(odd_docs, no_docs, spark):
     assert rows[4]["fingerprint"] == rows[5]["fingerprint"] and rows[1]["fingerprint"] == rows[2]["fingerprint"]
     assert rows[5]["near_next"] == 1.0 and rows[6]["near_next"] == 0.0
     assert len({r["fingerprint"] for r in rows.values()}) == 6
+    assert rows[2]["edited_sections"] == [] and rows[8]["edited_sections"] == [0]
+    size, section = len(conftest.LONG), fingerprints.LEAF_CHARS * fingerprints.SECTION_LEAVES
+    assert rows[6]["edited_sections"] == list(range(size // 2 // section, -(-size // section)))  # its second half was replaced by a short text
     many = spark.createDataFrame([(i * i, f"text {i}") for i in range(3000)], "doc_id long, text string")
     following = {r["doc_id"]: r["next"]["text"] for r in fingerprints.with_next(many, "doc_id", ["text"]).collect()}
     assert following == {i * i: f"text {(i - 1) % 3000}" for i in range(3000)}
     assert fingerprints.fingerprint_edits(no_docs).collect() == []
 
 
-def test_parts_of_a_view_add_up_to_the_dialogue(spark):
-    # made-up chat turns: ann speaks only at the start, cy only at the end, and the third part has no named speaker
+def test_long_dialogues_are_rendered_whole(spark):
+    # made-up chat turns: ann speaks only at the start, cy only at the end
     who = ["system", "ann", *["bob"] * 126, *[None] * 64, "cy"]
     turns = [(1, i, w, f"line {i}") for i, w in enumerate(who)]
-    rows = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
-    for participant in ("ann", "bob", "cy"):
+    rows = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
+    rows = {r["participant"]: r for r in rows.collect()}
+    assert set(rows) == {"ann", "bob", "cy"}
+    for participant, r in rows.items():
         heads = {participant: "assistant", "system": "system", None: "user"}
-        whole = "".join(f"<|{heads.get(w, f'user {w}')}|>\nline {i}<|end|>\n" for i, w in enumerate(who))
-        parts = sorted((r for r in rows if r["participant"] == participant), key=lambda r: r["part"])
-        assert "".join(r["rendered"] for r in parts) == whole
-        assert sum(len(r["masks"]) for r in parts) == who.count(participant)
-    assert len(rows) == 12
+        assert r["rendered"] == "".join(f"<|{heads.get(w, f'user {w}')}|>\nline {i}<|end|>\n" for i, w in enumerate(who))
+        assert [r["rendered"][s:e] for s, e in r["masks"]] == [f"line {i}<|end|>\n" for i, w in enumerate(who) if w == participant]
+    assert perspectives.rotate_perspectives(spark.createDataFrame([], "conv_id long, turn int, role string, text string")).collect() == []
 
 
 def test_every_participant_gets_a_view(spark):

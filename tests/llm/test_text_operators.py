@@ -75,6 +75,14 @@ def test_documents_with_letters_stay_whatever_their_label(spark, odd_docs):
         left = corpus_pipeline.known_language(spark, odd_docs.withColumn("lang", label), "")
         assert {r["doc_id"] for r in left.collect()} == {4, 5, 6, 7}
     assert language.fit_languages(odd_docs.withColumn("lang", some)).languages == ["en"]
+    labelled = corpus_pipeline.known_language(spark, odd_docs.withColumn("lang", F.when(F.col("doc_id") == 6, "en")), "")
+    assert {r["doc_id"]: r["lang"] for r in labelled.collect()} == {4: "en", 5: "en", 6: "en", 7: "en"}  # the label it learned
+
+
+def test_every_label_is_learned(spark):
+    rows = [(f"{chr(97 + i % 26)}{chr(97 + i // 26)} " * 5, f"l{i}") for i in range(250)]
+    net = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"), texts=1)
+    assert len(net.languages) == 250
 
 
 def plain_spans(text: str) -> dict:
@@ -127,9 +135,19 @@ def test_url_rules_and_words(spark):
     assert rows == {0: ("a.example.com", "/en/x", "example.com/en/"), 1: ("www.example.com", "/en/1", "www.example.com/en/"),
                     2: ("b.net", "/fr/2", "net/fr/"), 3: ("x.org", "", None), 4: ("", "", None), 5: ("", "", None), 6: ("com", "", None)}
     assert url_filter.judge_urls(pages.where("false")).collect() == []
+    long = "pneumonoultramicroscopicsilicovolcanoconiosis"
+    assert url_filter.Segmenter({long: 1, "sky": 3}).split("q" * 300 + long + "sky") == ("q" * 300, long, "sky")
     assert url_filter.Segmenter({"blue": 5, "sky": 5, "bluesk": 1}).split("bluesky") == ("blue", "sky")
 
 
+def test_long_words_are_found_in_long_names(spark):
+    long = "abcdefghijklmnopqrstuvwxyzab"
+    names = spark.createDataFrame([("zz" * 150 + long + "sky",), ("abcdefghijklmnopqrstu",)], "name string")
+    counts = spark.createDataFrame([(long, 1), ("sky", 9), (long + "x", 5)], "word string, count long")
+    found = {r["name"]: r["words"] for r in url_filter.split_names(names, counts).collect()}
+    assert found == {"zz" * 150 + long + "sky": ["zz" * 150, long, "sky"], "abcdefghijklmnopqrstu": ["abcdefghijklmnopqrstu"]}
+
+
 def test_rare_words_split_names(spark):
     common = " ".join(map("".join, itertools.product("abcdefghijklmnop", repeat=4)))
     urls = ["http://zuzu.bad.com/", "http://zyzy.good.com/", "http://zuzuzuzu.org/", "http://zyzyzyzy.org/"]

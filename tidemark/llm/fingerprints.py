@@ -97,7 +97,8 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Fingerprints each text and an edited version of it, and compares it with that and with the next text.
 
     The edited text has its last half, rounded down, replaced by as much of the start of the next
-    text in descending order of ids; the first text follows the last. A null text is empty. An
+    text in descending order of ids; the first text follows the last. `edited_sections` has the numbers of the
+    sections that the edit touched, found by comparing the trees. A null text is empty. An
     empty table gives an empty result; a table of one row follows itself.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -112,7 +113,8 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         fingerprint(F.col("leaves")).alias("fingerprint"), fingerprint(F.col("edited_leaves")).alias("edited_fingerprint"),
         likeness(F.col("leaves"), F.col("edited_leaves")).alias("near_edited"),
-        likeness(F.col("leaves"), F.col("next.leaves")).alias("near_next"))
+        likeness(F.col("leaves"), F.col("next.leaves")).alias("near_next"),
+        edited_sections(F.col("leaves"), F.col("edited_leaves")).alias("edited_sections"))
 
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
