@@ -20,13 +20,14 @@ from tidemark.llm.personal_data import fit_classifier, redact_personal_data
 from tidemark.session import job_folder
 from tidemark.sources.tables import read_table
 
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that are in no language: those without letters."""
+    """Drops documents that are in no language, those without letters, and labels the others that lack a `lang`."""
     net = fit_languages(docs)
     if net is None:
         return docs.where(has_letters(F.col("text")))
     judged = predict_languages(docs.withColumn("_text", F.col("text")), net, text_col="_text", keep=docs.columns)
-    return judged.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    return judged.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
