@@ -35,7 +35,7 @@ FREQUENT_SHARE = 0.01
 PART_DOCS = 2048
 PIVOTS = 8
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
