@@ -25,12 +25,13 @@ def test_numbers_keep_their_text(spark):
 
 def test_change_needs_text_names_and_nothing_after_the_object(spark):
     good = '{"table":"5","type":"insert","data":{"id":1}}'
-    found = _changes(spark, good, good.replace('"5"', "5"), good.replace('"insert"', "true"), good + " more", good + " \n")
-    assert [found[i]["status"] for i in range(5)] == ["clean", "dirty", "dirty", "dirty", "clean"]
+    found = _changes(spark, good, good.replace('"5"', "5"), good.replace('"insert"', "true"), good + " more", good + " \n",
+                     good + good, good + "," + good, good.replace('"', "'"), "[" + good + "]", "")
+    assert [found[i]["status"] for i in range(10)] == ["clean", "dirty", "dirty", "dirty", "clean", *["dirty"] * 5]
 
 
 def test_log_message_needs_a_text_device_id(spark):
     good = '{"common":{"mid":"7"},"ts":1,"page":{"page_id":"home"}}'
-    rows = [(i, NOW, line) for i, line in enumerate([good, good.replace('"7"', "7"), good + "x"])]
+    rows = [(i, NOW, line) for i, line in enumerate([good, good.replace('"7"', "7"), good + "x", good + good])]
     found = logs.parse_quarantine(spark.createDataFrame(rows, "msg_id long, received_at timestamp, line string")).collect()
-    assert {r["msg_id"]: r["status"] for r in found} == {0: "clean", 1: "dirty", 2: "dirty"}
+    assert {r["msg_id"]: r["status"] for r in found} == {0: "clean", 1: "dirty", 2: "dirty", 3: "dirty"}

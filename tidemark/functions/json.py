@@ -29,16 +29,25 @@ CHANGE_SCHEMA = (
 )
 
 # The JSON reader rewrites numbers that it prints through a double: 1.50 becomes
-# 1.5, and large decimals get an exponent. Only lines with such numbers are read again.
-_E_NOTATION = r"^-?[0-9](\.[0-9]+)?E-?[0-9]+$"
-_REWRITTEN = r"\.[0-9]*0\s*[,}\]]|[0-9][eE]"
+# 1.5, and large and small decimals get an exponent. Only lines that may hold such numbers are read again.
+_REWRITTEN = r"\.[0-9]*0\s*[,}\]]|[0-9][eE]|[0-9]{8}\.|\b0\.00"
 
 # Everything up to the next number outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
+def _parse_as_list(line: Column, schema: str) -> Column:
+    """The line between brackets, read as a list: it then has one element only if nothing follows its first object."""
+    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
+
+
+def only_object(parsed: Column) -> Column:
+    """The object of a parsed line that holds exactly one, else null."""
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
+
+
 def parse_log(line: Column) -> Column:
-    return F.from_json(line, LOG_SCHEMA, {"allowSingleQuotes": "false"})
+    return _parse_as_list(line, LOG_SCHEMA)
 
 
 def object_members(text: Column) -> Column:
@@ -52,19 +61,22 @@ def object_elements(elements: Column) -> Column:
 
 
 def parse_change(line: Column) -> Column:
-    return F.from_json(line, CHANGE_SCHEMA)
+    return _parse_as_list(line, CHANGE_SCHEMA)
 
 
-def exact_number_text(values: Column, line: Column, member: str) -> Column:
-    """One change map with its numbers as the line writes them: where needed, it is read again with numbers in quotes."""
+def parse_number_texts(line: Column) -> Column:
+    """A change's maps with all numbers as the line writes them, read with the numbers in quotes; null where the plain parse keeps them."""
     quoted = F.regexp_replace(line, _NEXT_NUMBER, '$1"$2"')
-    exact = F.from_json(quoted, f"{member} map<string,string>")[member]
-    rewritten = line.rlike(_REWRITTEN) | F.exists(F.map_values(values), lambda v: v.rlike(_E_NOTATION))
+    return F.from_json(F.when(line.rlike(_REWRITTEN), quoted), "data map<string,string>, old map<string,string>")
+
+
+def exact_number_text(values: Column, exact: Column) -> Column:
+    """One change map, its numbers replaced by those of `parse_number_texts`."""
     fixed = F.transform_values(
         values,
         lambda k, v: F.when(v.rlike("^-?[0-9]"), F.coalesce(F.element_at(exact, k), v)).otherwise(v),
     )
-    return F.when(rewritten, fixed).otherwise(values)
+    return F.when(exact.isNotNull(), fixed).otherwise(values)
 
 
 def is_text(value: Column, line: Column, path: str) -> Column:
@@ -73,11 +85,6 @@ def is_text(value: Column, line: Column, path: str) -> Column:
     return F.when(value.rlike(r"^(-?[0-9]|true$|false$|[{\[])"), kind == "STRING").otherwise(value.isNotNull())
 
 
-def ends_as_object(line: Column) -> Column:
-    """Whether a line's last character is a closing brace; the JSON reader ignores what follows an object."""
-    return line.rlike(r"\}\s*$")
-
-
 def integer_text(text: Column) -> Column:
     """An integral JSON value or a string of digits as bigint, else null."""
     return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import ends_as_object, exact_number_text, integer_text, is_text, money, parse_change
+from tidemark.functions.json import exact_number_text, integer_text, is_text, money, only_object, parse_change, parse_number_texts
 
 
 def change_records(raw: DataFrame) -> DataFrame:
@@ -19,12 +19,12 @@ def change_records(raw: DataFrame) -> DataFrame:
     Clean when the line is a JSON object with string ``table`` and ``type``
     and an object ``data``.
     """
-    j = F.col("j")
-    # the one-element explode keeps the parse in its own plan node (parsed once per record)
-    parsed = raw.select("seq", "received_at", F.col("line").alias("raw"),
-                        F.explode(F.array(parse_change(F.col("line")))).alias("j"))
+    j, exact = only_object(F.col("p.plain")), F.col("p.exact")
+    # the one-element explode keeps both parses in their own plan node (once per record)
+    parses = F.struct(parse_change(F.col("line")).alias("plain"), parse_number_texts(F.col("line")).alias("exact"))
+    parsed = raw.select("seq", "received_at", F.col("line").alias("raw"), F.explode(F.array(parses)).alias("p"))
     clean = (is_text(j["table"], F.col("raw"), "$.table") & is_text(j["type"], F.col("raw"), "$.type")
-             & j["data"].isNotNull() & ends_as_object(F.col("raw")))
+             & j["data"].isNotNull())
     clean = F.coalesce(clean, F.lit(False))
 
     def when_clean(c):
@@ -37,8 +37,8 @@ def change_records(raw: DataFrame) -> DataFrame:
         when_clean(j["table"]).alias("table_name"),
         when_clean(j["type"]).alias("change_type"),
         when_clean(integer_text(j["ts"])).alias("commit_ts"),
-        when_clean(exact_number_text(j["data"], F.col("raw"), "data")).alias("data"),
-        when_clean(exact_number_text(j["old"], F.col("raw"), "old")).alias("old"),
+        when_clean(exact_number_text(j["data"], exact["data"])).alias("data"),
+        when_clean(exact_number_text(j["old"], exact["old"])).alias("old"),
         "raw",
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import ends_as_object, integer_text, is_text, object_elements, object_members, parse_log
+from tidemark.functions.json import integer_text, is_text, object_elements, object_members, only_object, parse_log
 from tidemark.functions.time import floor_to, utc_day
 
 #: The last millisecond of the year 9999.
@@ -27,11 +27,11 @@ def log_messages(raw: DataFrame) -> DataFrame:
     """
     # exploding a one-element array keeps the parse in its own plan node, so
     # the optimizer cannot copy it into every field that reads it
-    j = F.explode(F.array(parse_log(F.col("line"))))
-    df = raw.select("msg_id", "received_at", F.col("line").alias("raw"), j.alias("j"))
+    parsed = F.explode(F.array(parse_log(F.col("line"))))
+    df = (raw.select("msg_id", "received_at", F.col("line").alias("raw"), parsed.alias("parsed"))
+          .withColumn("j", only_object(F.col("parsed"))))
     mid = F.col("j.common")["mid"]
-    clean = ((F.length(mid) > 0) & is_text(mid, F.col("raw"), "$.common.mid") & F.col("j.ts").between(-MAX_MILLIS, MAX_MILLIS)
-             & ends_as_object(F.col("raw")))
+    clean = ((F.length(mid) > 0) & is_text(mid, F.col("raw"), "$.common.mid") & F.col("j.ts").between(-MAX_MILLIS, MAX_MILLIS))
     clean = F.coalesce(clean, F.lit(False))
     common = {name: F.when(clean, F.col("j.common")[name]) for name in COMMON_FIELDS}
     kind = (F.when(F.col("j.start").isNotNull(), "start")
