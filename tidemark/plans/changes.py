@@ -49,8 +49,13 @@ def parse_changes(raw: DataFrame) -> DataFrame:
 
 
 def clean_changes(raw: DataFrame) -> DataFrame:
-    """Clean change records, copies not yet removed (consumers project, then de-duplicate)."""
-    return change_records(raw).where(F.col("status") == "clean").drop("raw")
+    """Clean change records, copies not yet removed (consumers project, then de-duplicate).
+
+    Records parsed before pass unchanged, so jobs that read several tables can parse the feed once.
+    """
+    if "change_type" in raw.columns:
+        return raw
+    return change_records(raw).where(F.col("status") == "clean").drop("raw", "status")
 
 
 def dirty_changes(raw: DataFrame) -> DataFrame:

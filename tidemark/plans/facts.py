@@ -16,7 +16,6 @@ from tidemark.operators.joins import code_names
 from tidemark.plans.changes import data_int, data_money, table_changes
 
 
-
 def _facts(raw: DataFrame, table: str, *types: str) -> DataFrame:
     return table_changes(raw, table, *types)
 
@@ -96,7 +95,7 @@ def cart_add_facts(raw: DataFrame, dic: DataFrame) -> DataFrame:
 # The wide order-line table: each line joined to every version of its order.
 # ---------------------------------------------------------------------------
 
-def _order_lines(raw: DataFrame) -> DataFrame:
+def order_lines(raw: DataFrame) -> DataFrame:
     return (_facts(raw, "order_detail", "insert")
             .select(F.col("seq").alias("line_seq"), F.col("received_at").alias("line_received_at"),
                     data_int("id").alias("order_detail_id"), data_int("order_id").alias("order_id"),
@@ -109,7 +108,7 @@ def _order_lines(raw: DataFrame) -> DataFrame:
             .dropDuplicates(["line_seq"]))
 
 
-def _order_versions(raw: DataFrame) -> DataFrame:
+def order_versions(raw: DataFrame) -> DataFrame:
     return (_facts(raw, "order_info", "insert", "update")
             .select(F.col("seq").alias("version_seq"), F.col("received_at").alias("version_received_at"),
                     F.col("commit_ts").alias("version_ts"),
@@ -131,11 +130,11 @@ def _latest_link(raw: DataFrame, table: str, cols: dict[str, str]) -> DataFrame:
 
 def order_detail_versions(raw: DataFrame, dic: DataFrame) -> DataFrame:
     """Wide rows with arrival and version times, for the wide table and its consumers."""
-    lines = _order_lines(raw).join(code_names(dic, "source_type", "source_type_name"), "source_type")
+    lines = order_lines(raw).join(code_names(dic, "source_type", "source_type_name"), "source_type")
     activity = _latest_link(raw, "order_detail_activity", {"activity_id": "activity_id",
                                                            "activity_rule_id": "activity_rule_id"})
     coupon = _latest_link(raw, "order_detail_coupon", {"coupon_id": "coupon_id", "coupon_use_id": "coupon_use_id"})
-    return (lines.join(_order_versions(raw), "order_id")
+    return (lines.join(order_versions(raw), "order_id")
             .join(activity, "order_detail_id", "left").join(coupon, "order_detail_id", "left")
             .withColumn("split_original_amount", (F.col("sku_num") * F.col("order_price")).cast("decimal(16,2)")))
 
@@ -207,6 +206,13 @@ def payment_success_facts(raw: DataFrame, wide: DataFrame, dic: DataFrame) -> Da
         "payment_type_name", "callback_time", "sku_num", "split_original_amount", "split_payment_amount")
 
 
+def refund_provinces(raw: DataFrame) -> DataFrame:
+    """The province of each order version that asks for a refund."""
+    return (_facts(raw, "order_info", "update")
+            .where((F.col("data")["order_status"] == "1005") & F.map_contains_key(F.col("old"), "order_status"))
+            .select("seq", data_int("id").alias("order_id"), data_int("province_id").alias("province_id")))
+
+
 def order_refund_facts(raw: DataFrame, dic: DataFrame) -> DataFrame:
     refunds = (_facts(raw, "order_refund_info", "insert")
                .select("seq", data_int("id").alias("id"), data_int("user_id").alias("user_id"),
@@ -218,10 +224,7 @@ def order_refund_facts(raw: DataFrame, dic: DataFrame) -> DataFrame:
                        data_int("refund_num").try_cast("int").alias("refund_num"),
                        data_money("refund_amount").alias("refund_amount"))
                .dropDuplicates(["seq"]))
-    requested = (_facts(raw, "order_info", "update")
-                 .where((F.col("data")["order_status"] == "1005") & F.map_contains_key(F.col("old"), "order_status"))
-                 .select("seq", data_int("id").alias("order_id"), data_int("province_id").alias("province_id"))
-                 .groupBy("order_id").agg(F.max_by("province_id", "seq").alias("province_id")))
+    requested = refund_provinces(raw).groupBy("order_id").agg(F.max_by("province_id", "seq").alias("province_id"))
     return (refunds.join(requested, "order_id", "left")
             .join(code_names(dic, "refund_type_code", "refund_type_name"), "refund_type_code", "left")
             .join(code_names(dic, "refund_reason_type_code", "refund_reason_name"), "refund_reason_type_code", "left")

@@ -56,10 +56,19 @@ def fact_routing_job(spark: SparkSession, base: str) -> DataFrame:
     return dims.routed_facts(t.db_changes, t.route_config)
 
 
+def _snapshots(tables: Tables) -> dict[str, DataFrame]:
+    return {n: getattr(tables, n) for n in ("sku_info", "spu_info", "base_trademark", "base_category3", "base_province")}
+
+
 def dim_routing_job(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    snaps = {n: getattr(t, n) for n in ("sku_info", "spu_info", "base_trademark", "base_category3", "base_province")}
-    return dims.dimension_rows(t.db_changes, t.route_config, snaps)
+    return dims.dimension_rows(t.db_changes, t.route_config, _snapshots(t))
+
+
+def dimension_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every dimension row, so that facts can be read with the attributes of their day."""
+    t = _t(spark, base)
+    return dims.dimension_history(t.db_changes, t.route_config, _snapshots(t))
 
 
 def sku_enriched_dim(spark: SparkSession, base: str) -> DataFrame:

@@ -85,7 +85,7 @@ def _with_part(clean: DataFrame) -> DataFrame:
     return clean.withColumn("_part", floor_to(F.col("ts"), PART_MS))
 
 
-def _first_visit_day(first: F.Column) -> F.Column:
+def first_visit_day(first: F.Column) -> F.Column:
     """The first-visit day that a device's first row fixes: its own day if it claims to be new, else the day before."""
     return F.when(first["is_new"] == "1", utc_day(first["ts"])).otherwise(F.date_sub(utc_day(first["ts"]), 1))
 
@@ -93,7 +93,7 @@ def _first_visit_day(first: F.Column) -> F.Column:
 def first_visit_days(clean: DataFrame) -> DataFrame:
     """Per device, the first-visit day fixed by its first row in (ts, msg_id) order."""
     first = F.min(F.struct("ts", "msg_id", "is_new")).alias("first")
-    return clean.groupBy("mid").agg(first).select("mid", _first_visit_day(F.col("first")).alias("first_day"))
+    return clean.groupBy("mid").agg(first).select("mid", first_visit_day(F.col("first")).alias("first_day"))
 
 
 def _repair_by_part(clean: DataFrame, parts: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def _repair_by_part(clean: DataFrame, parts: DataFrame) -> DataFrame:
     return _with_part(clean).join(parts, ["mid", "_part"]).withColumn("is_new_fixed", fixed).drop("first_day", "_part")
 
 
-def apply_first_visit_days(clean: DataFrame, days: DataFrame) -> DataFrame:
+def applyfirst_visit_days(clean: DataFrame, days: DataFrame) -> DataFrame:
     """Adds ``is_new_fixed``, given each device's first-visit day."""
     return _repair_by_part(clean, _with_part(clean).select("mid", "_part").distinct().join(days, "mid"))
 
@@ -113,7 +113,7 @@ def with_repaired_new_flag(clean: DataFrame) -> DataFrame:
     """Adds ``is_new_fixed``: '1' only on the first-visit day that the device's first row fixes."""
     parts = _with_part(clean).groupBy("mid", "_part").agg(F.min(F.struct("ts", "msg_id", "is_new")).alias("first"))
     first = F.min("first").over(Window.partitionBy("mid"))
-    days = parts.withColumn("first", first).select("mid", "_part", _first_visit_day(F.col("first")).alias("first_day"))
+    days = parts.withColumn("first", first).select("mid", "_part", first_visit_day(F.col("first")).alias("first_day"))
     return _repair_by_part(clean, days)
 
 
