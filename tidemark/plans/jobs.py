@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.joins import interval_join, session_join, window_join
 from tidemark.operators.topn import top_n
 from tidemark.operators.windows import sliding_aggregate, with_tumbling
-from tidemark.plans import changes, dims, facts, logs, sensors, summaries, traffic
+from tidemark.plans import changes, dims, facts, journeys, logs, sensors, summaries, traffic
 from tidemark.session import use_utc
 from tidemark.sources.tables import Tables
 
@@ -486,3 +486,24 @@ def sensor_timer_notices(spark, base):
 
 def sensor_rising_alerts(spark, base):
     return sensors.rising_alerts(_readings(spark, base))
+
+
+# --- what led to an order ------------------------------------------------------
+
+def order_geo_enrich(spark: SparkSession, base: str) -> DataFrame:
+    """New orders with the province and city of the place they were ordered from."""
+    t = _t(spark, base)
+    return journeys.orders_with_region(t.db_changes, t.order_places, t.geo_regions)
+
+
+def order_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """New orders, each credited to the channel its buyer last came through."""
+    t = _t(spark, base)
+    return journeys.order_attribution(t.db_changes, logs.page_rows(t.log_lines))
+
+
+def purchase_funnel_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Users per day who got from a visit to a payment, step by step."""
+    t = _t(spark, base)
+    return journeys.purchase_funnel(logs.page_rows(t.log_lines), cart_add_facts(spark, base), journeys.new_orders(t.db_changes),
+                                    payment_success_facts(spark, base))
