@@ -216,8 +216,8 @@ def near_copy_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return members.select(F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("doc").alias("component_id"))
     # at most n-grams per document / FREQUENT_SHARE tokens reach this count
     often = (described.where("n is null").groupBy("id").agg(F.sum("docs").alias("docs"))
-             .where(F.col("docs") >= max(frequent_docs, FREQUENT_SHARE * total)).select("id").toPandas()["id"])
-    frequent = np.sort(often.to_numpy(np.int64).view(np.uint64))
+             .where(F.col("docs") >= max(frequent_docs, FREQUENT_SHARE * total)).select("id").toArrow()["id"])
+    frequent = np.sort(often.to_numpy().astype(np.int64).view(np.uint64))
 
     # one document stands for all with the same set
     sets = durable(members.where("n > 0 and doc is not null").groupBy("set", "n").agg(F.min("doc").alias("doc"), F.count("*").alias("copies")))
@@ -236,12 +236,12 @@ def near_copy_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
            .select(F.col("doc").alias("a"), F.col("first.doc").alias("b")).where("a <> b").distinct())
     clusters = components(met).withColumnsRenamed({"node": "doc", "component": "cluster"})
 
-    sizes = durable(clusters.groupBy("cluster").agg(F.count("*").alias("size")))
+    sizes, met_docs = durable(clusters.groupBy("cluster").agg(F.count("*").alias("size"))), clusters.count()
     parts = F.ceil(F.col("size") / part_docs)
-    placed = durable(join_groups(clusters, sizes, "cluster", "size", clusters.count()).select(
+    placed = durable(join_groups(clusters, sizes, "cluster", "size", met_docs).select(
         "doc", "cluster", parts.alias("parts"), F.pmod(F.xxhash64("doc"), parts).alias("part")))
-    wanted = with_bits(placed.select("doc"), F.xxhash64("doc"), filter_blocks(placed.count()))
-    candidates = look_up(with_bits(docs, F.xxhash64("doc"), filter_blocks(placed.count())), bit_filter(wanted, least=1)).where("_found")
+    wanted = with_bits(placed.select("doc"), F.xxhash64("doc"), filter_blocks(met_docs))
+    candidates = look_up(with_bits(docs, F.xxhash64("doc"), filter_blocks(met_docs)), bit_filter(wanted, least=1)).where("_found")
 
     @F.udf("binary", useArrow=True)
     def tokens_of(text):
