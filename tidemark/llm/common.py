@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,6 +47,17 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """As `durable`, for steps that repeat: a table read again has its true size.
+
+    A checkpoint keeps the size that Spark estimated for it. A join's estimate is the product of its sides', so over some
+    rounds of joins the estimate becomes a number of millions of digits, which fills the driver's memory.
+    """
+    path = job_folder(df.sparkSession, f"rounds-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
     """Cuts batches into parts with a bounded size of text, one longer text aside. Spark bounds a batch's rows only."""
     for batch in batches:
@@ -104,16 +116,16 @@ def components(edges: DataFrame) -> DataFrame:
     so long chains shorten quickly. It ends when no label changes. A round has as many tasks as its rows
     need, not one for each shuffle partition, since there are many rounds and the driver keeps a record of every task.
     """
-    both = durable(edges.select("a", "b").union(edges.select("b", "a")).distinct())
+    both = written(edges.select("a", "b").union(edges.select("b", "a")).distinct())
     tasks = -(-both.count() // ROUND_ROWS) or 1
-    both = durable(both.coalesce(tasks))
-    labels = durable(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("component")).coalesce(tasks))
+    labels = written(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("component")).coalesce(tasks))
     while True:
-        near = (both.join(labels.withColumnRenamed("node", "b"), "b").coalesce(tasks).groupBy(F.col("a").alias("node"))
+        # merged, not broadcast: every round's labels would pass through the driver
+        near = (both.join(labels.withColumnRenamed("node", "b").hint("merge"), "b").coalesce(tasks).groupBy(F.col("a").alias("node"))
                 .agg(F.min("component").alias("near")))
         jump = labels.select(F.col("node").alias("closer"), F.col("component").alias("further"))
-        closer = labels.join(near, "node").withColumn("closer", F.least("component", "near")).coalesce(tasks)
-        new = durable(closer.join(jump, "closer").select(
+        closer = labels.join(near.hint("merge"), "node").withColumn("closer", F.least("component", "near")).coalesce(tasks)
+        new = written(closer.join(jump.hint("merge"), "closer").select(
             "node", F.least("closer", "further").alias("component"), F.col("component").alias("before")).coalesce(tasks))
         labels = new.select("node", "component")
         if new.where("component <> before").isEmpty():
