@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import as_rows, expect_rows
 from tidemark.operators.flatten import flatten_json
-from tidemark.operators.joins import interval_join, window_join
+from tidemark.operators.joins import interval_join, session_join, window_join
 from tidemark.operators.ordering import running_totals, with_next_row, with_recent_history, with_sessions
 from tidemark.operators.patterns import rising_value_alerts
 from tidemark.plans import sensors
@@ -166,3 +166,19 @@ def test_cumulative_window_sum(spark):
     rows = sensors.cumulative_window_sum(spark.createDataFrame(readings, "sensor_id string, ts long, temperature double")).collect()
     got = {(r["sensor_id"], r["window_start"]): r["cumulative_sum"] for r in rows}
     assert got == {("s", at * 300_000): at * (at + 1) / 2 for at in range(9)} | {("t", 0): 5.0}
+
+
+def test_long_sessions_are_paired_block_by_block(spark):
+    rng = random.Random(5)
+    sides = [[(rng.choice(["a", "b", None]), rng.randrange(200), i) for i in range(80)] for _ in range(2)]
+    left, right = (spark.createDataFrame(rows, "k string, ts long, id long") for rows in sides)
+    session = {}
+    for key in "ab":
+        times = sorted({t for rows in sides for k, t, _ in rows if k == key})
+        for before, t in zip([None, *times], times):
+            session[key, t] = session[key, before] if before is not None and t - before <= 5 else t
+    expected = [(session[k, t], k, t, i, u, j) for k, t, i in sides[0] for m, u, j in sides[1]
+                if k and k == m and session[k, t] == session[k, u]]
+    assert any(u - t > 20 for _, _, t, _, u, _ in expected)
+    for bucket in (7, 1000):
+        assert as_rows(session_join(left, right, ["k"], "ts", 5, bucket)) == expect_rows(expected)

@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.conftest import as_rows
-from tidemark.plans import changes, logs
+from tidemark.plans import changes, logs, traffic
 from tidemark.streaming import jobs as sj
 
 
@@ -131,6 +131,21 @@ def test_log_split_stream_outputs(spark, odd):
     assert as_rows(got) == as_rows(exp)
 
 
+def test_late_rows_have_an_output_of_their_own(spark, odd):
+    work = tempfile.mkdtemp(prefix="stream-late-rows-")
+    parts = _parts(spark, odd, "log_lines", "msg_id", 3, os.path.join(work, "staged"))
+    source, out, ck = os.path.join(work, "in"), os.path.join(work, "out"), os.path.join(work, "ck")
+    _move_in(parts[:1], source)
+    sj.late_rows_stream(spark, source, out, ck).awaitTermination()
+    _move_in(parts[1:], source)
+    sj.late_rows_stream(spark, source, out, ck, max_files=1).awaitTermination()
+    expected = traffic.late_log_rows(logs.page_rows_with_arrival(spark.read.parquet(f"{odd}/log_lines.parquet")))
+    late = expected.where("status <> 'on_time'")
+    assert late.count() > 0
+    assert as_rows(spark.read.parquet(os.path.join(out, "late")).drop("batch")) == as_rows(late)
+    assert as_rows(spark.read.parquet(os.path.join(out, "on_time")).drop("batch")) == as_rows(expected.where("status = 'on_time'"))
+
+
 def test_messages_hours_behind_are_kept(spark):
     # made-up messages; the second file arrives after the first but is hours older
     work = tempfile.mkdtemp(prefix="stream-late-")

@@ -69,20 +69,33 @@ def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str], ts: st
 
 def session_join(left: DataFrame, right: DataFrame, keys: Sequence[str], ts: str, gap: int,
                  bucket_size: int) -> DataFrame:
-    """Pairs of left and right rows in one gap session formed over both inputs together."""
+    """Pairs of left and right rows in one gap session formed over both inputs together.
+
+    A session can go on for days. Its rows are paired block by block, a block being the rows of one time
+    bucket, so no task holds more of a session than two blocks.
+    """
     keys = list(keys)
-    both = (left.select(*keys, F.col(ts).alias("_ts")).withColumn("_side", F.lit("L"))
-            .unionByName(right.select(*keys, F.col(ts).alias("_ts")).withColumn("_side", F.lit("R"))))
+    session = keys + ["session_start"]
+    both = (left.select(*keys, F.col(ts).alias("_ts"), F.lit(True).alias("_is_left"))
+            .unionByName(right.select(*keys, F.col(ts).alias("_ts"), F.lit(False).alias("_is_left"))))
     # one row per distinct (key, ts) is enough to place every row in its session
-    points = both.select(*keys, "_ts").distinct()
+    points = both.groupBy(*keys, "_ts").agg(F.bool_or("_is_left").alias("_has_left"), F.bool_or(~F.col("_is_left")).alias("_has_right"))
     sessions = with_sessions(points, keys, "_ts", gap, bucket_size)
-    ls = (_prefixed(left, "left_", keys).join(
-        sessions.withColumnRenamed("_ts", "left_" + ts), keys + ["left_" + ts]))
-    rs = (_prefixed(right, "right_", keys).join(
-        sessions.withColumnRenamed("_ts", "right_" + ts), keys + ["right_" + ts]))
-    j = ls.join(rs, keys + ["session_start"])
-    return j.select("session_start", *keys, *[c for c in ls.columns if c.startswith("left_")],
-                    *[c for c in rs.columns if c.startswith("right_")])
+
+    def blocks(side: str) -> DataFrame:
+        return sessions.where(f"_has_{side}").select(*session, floor_to(F.col("_ts"), bucket_size).alias(f"_{side}_block")).distinct()
+
+    met = blocks("left").join(blocks("right"), session)
+
+    def spread(rows: DataFrame, side: str) -> DataFrame:
+        """Each row once for every block that its own block meets."""
+        time = f"{side}_{ts}"
+        placed = _prefixed(rows, f"{side}_", keys).join(sessions.select(*session, F.col("_ts").alias(time)), keys + [time])
+        return placed.withColumn(f"_{side}_block", floor_to(F.col(time), bucket_size)).join(met, session + [f"_{side}_block"])
+
+    ls, rs = spread(left, "left"), spread(right, "right")
+    return ls.join(rs, session + ["_left_block", "_right_block"]).select(
+        "session_start", *keys, *[c for c in ls.columns if c.startswith("left_")], *[c for c in rs.columns if c.startswith("right_")])
 
 
 def lookup(df: DataFrame, dim: DataFrame, on: Column | str | Sequence[str], how: str = "left") -> DataFrame:

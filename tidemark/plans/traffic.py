@@ -110,18 +110,19 @@ def page_rows_by_window(pages: DataFrame, size: int = 5_000) -> DataFrame:
 
 
 def late_log_rows(pages_with_arrival: DataFrame, size: int = 10_000, delay: int = 11_000,
-                  future_ms: int = 3_600_000) -> DataFrame:
+                  future_ms: int = 3_600_000, reached: int | None = None) -> DataFrame:
     """Classify page rows as on time, late or from the future for a watermarked window.
 
     The watermark before a row is the greatest ts of earlier-arrived,
     non-future rows: an exclusive running max over msg_id, bucketed so it is
-    not a single-task scan.
+    not a single-task scan. ``reached`` is the greatest ts of rows that arrived before all of these.
     """
     p = pages_with_arrival.select("msg_id", "mid", "ts", "received_at")
     future = (F.col("ts") - F.unix_millis("received_at")) > future_ms
     p = p.withColumn("_future", future)
     r = running_totals(p, [], ["msg_id"], {}, ARRIVAL_BUCKET, None,
                        maxes={"watermark_before": F.when(~F.col("_future"), F.col("ts"))}, exclusive_max=True)
+    r = r.withColumn("watermark_before", F.greatest("watermark_before", F.lit(reached).cast("bigint")))
     window_end = floor_to(F.col("ts"), size) + size
     status = (F.when(F.col("_future"), "future")
               .when(F.col("watermark_before").isNotNull() & (window_end <= F.col("watermark_before") - delay), "late")

@@ -146,3 +146,24 @@ def log_split_stream(spark: SparkSession, source: str, out: str, checkpoint: str
         msgs.unpersist()
 
     return run_batches(stream, handle, checkpoint, name="log_split")
+
+
+def late_rows_stream(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None):
+    """Page rows that a watermarked window would count, and those it would drop as late or from the future, in two outputs.
+
+    How far event time has got outlives a restart: each batch writes it under its own number, and
+    the next one starts from there, so a replayed batch judges its rows as before.
+    """
+    stream = _once_per_id(read_messages(spark, source, LOG_SCHEMA, max_files), "msg_id")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        before = spark.read.schema("ts bigint").parquet(os.path.join(out, "reached", f"batch={batch_id - 1}")).first() if batch_id else None
+        reached = before["ts"] if before else None
+        rows = traffic.late_log_rows(logs.page_rows_with_arrival(batch), reached=reached).persist()
+        write_batch_output(rows.where("status = 'on_time'"), out, "on_time", batch_id)
+        write_batch_output(rows.where("status <> 'on_time'"), out, "late", batch_id)
+        latest = rows.where("status <> 'future'").agg(F.max("ts").alias("ts"))
+        write_batch_output(latest.select(F.greatest("ts", F.lit(reached).cast("bigint")).alias("ts")), out, "reached", batch_id)
+        rows.unpersist()
+
+    return run_batches(stream, handle, checkpoint, name="late_rows")
