@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.joins import interval_join, session_join, window_join
 from tidemark.operators.topn import top_n
 from tidemark.operators.windows import sliding_aggregate, with_tumbling
-from tidemark.plans import changes, dims, facts, journeys, logs, sensors, summaries, traffic
+from tidemark.plans import changes, dims, facts, journeys, logs, reconciliation, sensors, summaries, traffic
 from tidemark.session import use_utc
 from tidemark.sources.tables import Tables
 
@@ -35,6 +35,11 @@ def order_info_current(spark: SparkSession, base: str) -> DataFrame:
     return changes.order_info_current(_t(spark, base).db_changes)
 
 
+def order_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Each order's total against its lines, payments and refunds."""
+    return reconciliation.order_reconciliation(_t(spark, base).db_changes)
+
+
 def change_map_columns(spark: SparkSession, base: str) -> DataFrame:
     return changes.change_map_columns(_t(spark, base).db_changes)
 
