@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import defaultdict
 
 import pytest
@@ -88,3 +89,19 @@ def test_funnel_equals_a_walk(spark, request, folder):
     expected = [(day, i + 1, name, counts[i]) for day, counts in users.items() for i, name in enumerate(journeys.FUNNEL)]
     assert as_rows(jobs.purchase_funnel_daily(spark, base)) == expect_rows(expected)
     assert all(a >= b for counts in users.values() for a, b in zip(counts, counts[1:]))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_retention_equals_plain_python(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    devices, cohorts = defaultdict(list), defaultdict(lambda: defaultdict(int))
+    for m in brute.clean_logs(base):
+        devices[m["mid"]].append((m["ts"], m["msg_id"], m["is_new"]))
+    for sent in devices.values():
+        ts, _, is_new = min(sent, key=lambda m: m[:2])
+        if is_new == "1":
+            for day in {t // 86_400_000 for t, _, _ in sent}:
+                cohorts[ts // 86_400_000][day - ts // 86_400_000] += 1
+    expected = [(dt.date(1970, 1, 1) + dt.timedelta(day), later, found[0], n, n / found[0]) for day, found in cohorts.items() for later, n in found.items()]
+    assert any(row[1] > 0 for row in expected)
+    assert as_rows(jobs.new_visitor_retention(spark, base)) == expect_rows(expected)

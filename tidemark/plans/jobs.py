@@ -493,7 +493,7 @@ def sensor_rising_alerts(spark, base):
     return sensors.rising_alerts(_readings(spark, base))
 
 
-# --- what led to an order ------------------------------------------------------
+# --- what led to an order, and who came back ------------------------------------------------------
 
 def order_geo_enrich(spark: SparkSession, base: str) -> DataFrame:
     """New orders with the province and city of the place they were ordered from."""
@@ -512,3 +512,8 @@ def purchase_funnel_daily(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return journeys.purchase_funnel(logs.page_rows(t.log_lines), cart_add_facts(spark, base), journeys.new_orders(t.db_changes),
                                     payment_success_facts(spark, base))
+
+
+def new_visitor_retention(spark: SparkSession, base: str) -> DataFrame:
+    """How many of each day's new devices came back, by days since."""
+    return journeys.new_visitor_retention(logs.clean_messages(_t(spark, base).log_lines))
