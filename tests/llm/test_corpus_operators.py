@@ -84,6 +84,14 @@ def test_suffix_array_is_sorted():
         assert repeats.suffix_array(repeats.np.array(text)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_suffix_array_of_some_places():
+    rng = random.Random(7)
+    text = [rng.choice([2, 3, 4]) for _ in range(300)]
+    places = sorted(rng.sample(range(300), 40))
+    found = repeats.suffix_array(repeats.np.array(text), places=repeats.np.array(places))
+    assert found.tolist() == sorted(places, key=lambda i: text[i:])
+
+
 def test_repeats_equal_brute_force(spark, no_docs):
     rng, size = random.Random(6), 40
     passage = "".join(rng.choice("abcdé ") for _ in range(90))
