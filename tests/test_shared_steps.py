@@ -26,3 +26,8 @@ def _messages(spark):
 ])
 def test_feed_is_parsed_before_its_readers(spark, sf001, job, feed):
     assert not [f for f in getattr(jobs, job)(spark, sf001).inputFiles() if feed in f]
+
+
+def test_readers_without_the_flag_skip_its_repair(spark):
+    pages = logs.page_rows(_messages(spark))
+    assert "Join" in _plan(pages) and "Join" not in _plan(pages.select("mid", "ts"))
