@@ -24,6 +24,7 @@ def _messages(spark):
     ("product_stats", "db_changes"),
     ("visitor_stats_on_time", "log_lines"),
     ("purchase_funnel_daily", "db_changes"),
+    ("device_session_during", "log_lines"),
 ])
 def test_feed_is_parsed_before_its_readers(spark, sf001, job, feed):
     assert not [f for f in getattr(jobs, job)(spark, sf001).inputFiles() if feed in f]
