@@ -33,3 +33,9 @@ def test_feed_is_parsed_before_its_readers(spark, sf001, job, feed):
 def test_readers_without_the_flag_skip_its_repair(spark):
     pages = logs.page_rows(_messages(spark))
     assert "Join" in _plan(pages) and "Join" not in _plan(pages.select("mid", "ts"))
+
+
+def test_long_texts_are_flattened(spark):
+    text = "x" * 200_000
+    rows = flatten_json(spark.createDataFrame([(1, '{"a":["%s"]}' % text)], "id long, doc string"), "id", "doc").collect()
+    assert [(r["path"], r["value"]) for r in rows] == [("$.a[0]", f'"{text}"')]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: JSON strings, and everything else that isn't a bracket.
-NOT_BRACKETS = r'"(?:[^"\\]|\\.)*+"|[^\[\]{}]'
+NOT_BRACKETS = r'"(?:[^"\\]++|\\.)*+"|[^\[\]{}"]++|"'
 
 
 def nesting_depth(text: Column) -> Column:
