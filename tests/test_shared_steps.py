@@ -39,3 +39,8 @@ def test_long_texts_are_flattened(spark):
     text = "x" * 200_000
     rows = flatten_json(spark.createDataFrame([(1, '{"a":["%s"]}' % text)], "id long, doc string"), "id", "doc").collect()
     assert [(r["path"], r["value"]) for r in rows] == [("$.a[0]", f'"{text}"')]
+
+
+def test_page_records_are_parsed_after_the_join(spark):
+    plan = _plan(logs.page_topic_records(_messages(spark)))
+    assert plan.rindex("from_json(MapType(StringType,VariantType") < plan.index("Join")
