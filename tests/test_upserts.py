@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -58,6 +59,34 @@ def test_every_day_equals_the_batch_result(spark, odd):
     assert state == _expected(odd)
 
 
+def test_days_share_one_parse_of_each_feed(spark, monkeypatch):
+    """Messages made up for the test: a late one moves a device's first day, and an order changes its status."""
+    days = [dt.datetime(2024, 3, d, 12, tzinfo=dt.timezone.utc) for d in (4, 5, 6)]
+
+    def page(day):
+        return json.dumps({"common": {"mid": "m", "is_new": "1"}, "page": {"page_id": "home"}, "ts": int(day.timestamp() * 1000)})
+
+    def change(table, kind, **data):
+        return json.dumps({"table": table, "type": kind, "data": data, "old": {"order_status": "1001"} if kind == "update" else None})
+    paid = change("order_info", "update", id=7, order_status="1002")
+    folder = tempfile.mkdtemp(prefix="days-")
+    tables = {"log_lines": ("msg_id", [(1, days[0], page(days[0])), (2, days[1], "{"), (3, days[2], page(days[0] - dt.timedelta(days=1)))]),
+              "db_changes": ("seq", [(1, days[0], change("order_detail", "insert", id=5, order_id=7, source_type="2401")),
+                                     (2, days[0], change("order_info", "insert", id=7, order_status="1001")), (3, days[1], paid), (3, days[2], paid)])}
+    for name, (id_col, rows) in tables.items():
+        spark.createDataFrame(rows, f"{id_col} bigint, received_at timestamp, line string").write.parquet(f"{folder}/{name}.parquet")
+    spark.createDataFrame([("2401", "search")], "dic_code string, dic_name string").write.parquet(f"{folder}/base_dic.parquet")
+    parses = []
+    for module, name in ((upserts.logs, "log_messages"), (upserts.changes, "change_records")):
+        monkeypatch.setattr(module, name, lambda raw, name=name, parse=getattr(module, name): parses.append(name) or parse(raw))
+
+    found = {(r["cut"].day, *r[1:]) for r in upserts.daily_output_changes(spark, folder).collect()}
+    assert found == {(4, "page_topic_records", "1", 1, "1"), (5, "log_parse_quarantine", "2", 2, "{"),
+                     (6, "page_topic_records", "3", 3, "1"), (6, "page_topic_records", "1", 1, "0"),
+                     (4, "order_detail_latest", "5", 2, "1001"), (5, "order_detail_latest", "5", 3, "1002")}
+    assert sorted(parses) == ["change_records", "log_messages"]
+
+
 def test_stream_restarts_and_replays_without_change(spark, odd):
     work = tempfile.mkdtemp(prefix="stream-upserts-")
     parts = _parts(spark, odd, "db_changes", "seq", 3, os.path.join(work, "staged"))
