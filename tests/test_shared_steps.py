@@ -8,6 +8,7 @@ import pytest
 
 from tidemark.operators.flatten import flatten_json
 from tidemark.plans import jobs, logs
+from tidemark.streaming.jobs import archive_batch, read_archive
 
 
 def _plan(df) -> str:
@@ -44,3 +45,12 @@ def test_long_texts_are_flattened(spark):
 def test_page_records_are_parsed_after_the_join(spark):
     plan = _plan(logs.page_topic_records(_messages(spark)))
     assert plan.rindex("from_json(MapType(StringType,VariantType") < plan.index("Join")
+
+
+def test_archived_records_are_parsed_once(spark, tmp_path):
+    at = dt.datetime(2024, 3, 4, 5, tzinfo=dt.timezone.utc)
+    lines = [(1, at, '{"a":"x\\ny"}'), (2, at, 'two\nlines "quoted"\r'), (3, at, ""), (4, at, None), (None, at, "{"), (5, at, "again"), (5, at, "again")]  # made up for the test
+    archive_batch(spark.createDataFrame(lines, "msg_id long, received_at timestamp, line string"), f"{tmp_path}/batch=0")
+    records = read_archive(spark, str(tmp_path))
+    assert sorted(map(tuple, records.collect()), key=repr) == sorted((("2024-03-04--05", m, line) for m, _, line in lines), key=repr)
+    assert _plan(records).count("from_json(") == 1

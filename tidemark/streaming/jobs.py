@@ -95,9 +95,8 @@ def archive_batch(raw: DataFrame, path: str, max_records_per_file: int = 100_000
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """The archive's content: one row per archived message."""
-    text = spark.read.text(root)
-    rec = F.from_json("value", "msg_id bigint, line string")
-    return text.select("bucket", rec["msg_id"].alias("msg_id"), rec["line"].alias("line"))
+    # inline gives both fields of one parse; reading them from the parsed struct would parse each record for each field
+    return spark.read.text(root).select("bucket", F.inline(F.array(F.from_json("value", "msg_id bigint, line string"))))
 
 
 def page_totals_batch(raw: DataFrame) -> DataFrame:
