@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 import tempfile
 
 import pyarrow as pa
@@ -79,12 +80,19 @@ def test_days_share_one_parse_of_each_feed(spark, monkeypatch):
     parses = []
     for module, name in ((upserts.logs, "log_messages"), (upserts.changes, "change_records")):
         monkeypatch.setattr(module, name, lambda raw, name=name, parse=getattr(module, name): parses.append(name) or parse(raw))
+    update, dirty_scans = upserts.LogOutputs.update, []
+
+    def watched(outputs, messages, batch):
+        dirty_scans.append(messages.where("status = 'dirty'")._jdf.queryExecution().executedPlan().toString())
+        return update(outputs, messages, batch)
+    monkeypatch.setattr(upserts.LogOutputs, "update", watched)
 
     found = {(r["cut"].day, *r[1:]) for r in upserts.daily_output_changes(spark, folder).collect()}
     assert found == {(4, "page_topic_records", "1", 1, "1"), (5, "log_parse_quarantine", "2", 2, "{"),
                      (6, "page_topic_records", "3", 3, "1"), (6, "page_topic_records", "1", 1, "0"),
                      (4, "order_detail_latest", "5", 2, "1001"), (5, "order_detail_latest", "5", 3, "1002")}
     assert sorted(parses) == ["change_records", "log_messages"]
+    assert len(dirty_scans) == 3 and all(re.search(r"PartitionFilters: \[[^\]]*status", s) for s in dirty_scans)  # clean rows aren't read for the quarantine
 
 
 def test_stream_restarts_and_replays_without_change(spark, odd):

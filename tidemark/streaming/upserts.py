@@ -247,7 +247,7 @@ def daily_output_changes(spark: SparkSession, base: str) -> DataFrame:
     """What each day of arrivals writes to every output: (cut, output, record_key, source_id, value).
 
     Both feeds are applied day by day, as the streams do it with one batch a day. A feed is parsed once and kept by day, and
-    changes by table too, so that a batch reads only its own messages and all cores share the parse.
+    messages by status and changes by table too, so that each step of a batch reads only its own rows and all cores share the parse.
     """
     use_utc(spark)
     tables, root = Tables(spark, base), job_folder(spark, f"daily-outputs-{uuid.uuid4().hex}")
@@ -259,7 +259,7 @@ def daily_output_changes(spark: SparkSession, base: str) -> DataFrame:
         return [outputs.update(parsed.where(F.col("cut") == F.lit(cut)).drop("cut"), batch).select(F.lit(cut).cast("date").alias("cut"), *outputs.records.columns)
                 for batch, cut in enumerate(days)]
     with ThreadPoolExecutor(2) as pool:
-        runs = (pool.submit(run, LogOutputs(spark, root), tables.log_lines),
+        runs = (pool.submit(run, LogOutputs(spark, root), tables.log_lines, "status"),
                 pool.submit(run, ChangeOutputs(spark, root, tables.base_dic), tables.db_changes, "table_name"))
         changed = [rows for r in runs for rows in r.result()]
     return functools.reduce(DataFrame.unionByName, changed, spark.createDataFrame([], f"cut date, {RECORD}"))
